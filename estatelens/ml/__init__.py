@@ -1 +1 @@
-"""ml of estatelens."""
+"""Price models on Spark ML: features, estimators, evaluation and explanation."""

@@ -52,7 +52,7 @@ market_ppm AS (
   FROM market)"""
 
 # Model rows and training rows (cheapest and dearest 5 % dropped by rank).
-TRAINING_ROWS_SQL = BASE_ROWS_SQL + f""",
+TRAINING_PART_SQL = f""",
 model AS (
   SELECT seq, url, price,
          CASE WHEN area_m2 < 5000 THEN area_m2 END AS area_m2, land_m2,
@@ -67,9 +67,10 @@ trimmed AS (
   SELECT * EXCLUDE (position, n_rows) FROM model_pos
   WHERE position > greatest(1, floor(0.05 * n_rows))
     AND position <= n_rows - greatest(1, floor(0.05 * n_rows)))"""
+TRAINING_ROWS_SQL = BASE_ROWS_SQL + TRAINING_PART_SQL
 
 # v2 rows: price 10,000..5,000,000 and area 10..2,000, then the 2 %..98 % quantiles.
-V2_ROWS_SQL = BASE_ROWS_SQL + f""",
+V2_PART_SQL = f""",
 v2_window AS (
   SELECT seq, price, area_m2, land_m2, year_built, rooms, energy_class,
          {label('building_type')} AS building_type,
@@ -77,6 +78,7 @@ v2_window AS (
   FROM base WHERE price BETWEEN 10000 AND 5000000 AND area_m2 BETWEEN 10 AND 2000),
 v2_bounds AS (SELECT quantile_cont(price, 0.02) AS q_lo, quantile_cont(price, 0.98) AS q_hi FROM v2_window),
 v2 AS (SELECT v2_window.* FROM v2_window, v2_bounds WHERE price BETWEEN q_lo AND q_hi)"""
+V2_ROWS_SQL = BASE_ROWS_SQL + V2_PART_SQL
 
 
 def with_ctes(ctes: str, body: str) -> str:
