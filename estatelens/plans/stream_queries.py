@@ -1,0 +1,25 @@
+"""The streaming ingest run over the stored result pages."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from estatelens.operators.listings import ADVERT_COLUMNS
+from estatelens.session import scratch_path
+from estatelens.sources.tables import adverts, category_codes, region_codes, result_pages
+from estatelens.streaming.ingest_stream import start_ingest_stream
+
+
+def ingest_pages_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Land the stored pages as one file per run, ingest them as a stream, restart it
+    once (which must add nothing), and return the appended master rows."""
+    pages = result_pages(spark, root)
+    landing = scratch_path(spark, "landing")
+    pages.repartition("run_id").write.partitionBy("run_id").parquet(landing)
+    out, ckpt = scratch_path(spark, "stream-master"), scratch_path(spark, "stream-ckpt")
+    schema = spark.read.parquet(landing).schema
+    for _ in range(2):
+        q = start_ingest_stream(spark, landing, schema, adverts(spark, root), out, ckpt,
+                                region_codes(spark, root), category_codes(spark, root))
+        q.awaitTermination()
+    return spark.read.parquet(out).select(*ADVERT_COLUMNS)
