@@ -61,6 +61,18 @@ def add_validation_slice(train: DataFrame, frac: float = 0.1, seed: int = 7) ->
     return marked.withColumn("is_valid", ~F.col("is_train")).drop("is_train")
 
 
+def small(df: DataFrame) -> DataFrame:
+    """A small result (a few rows of metrics) as a local table, so no cache has to outlive the job."""
+    return df.sparkSession.createDataFrame(df.collect(), df.schema)
+
+
+def release(frames) -> None:
+    """Drop the cached fold frames once every fit that needs them is done."""
+    for _, tr, va in frames:
+        tr.unpersist()
+        va.unpersist()
+
+
 def fit_family(family: str, params: dict, train_feat: DataFrame, n_features: int, seed: int = 42):
     data = train_feat
     if family == "boosted_early_stop" and "is_valid" not in data.columns:
@@ -78,7 +90,7 @@ def r2_of(pred: DataFrame, label: str = "label") -> float:
 
 def fold_frames(rows: DataFrame, profile: str, k: int = 5, seed: int = 42, raw_target: bool = False):
     """Cached (fold, train features, validation features) for every usable fold."""
-    folded = assign_folds(rows, k, seed).cache()
+    folded = assign_folds(rows, k, seed)
     sizes = {r["fold"]: r["count"] for r in folded.groupBy("fold").count().collect()}
     total = sum(sizes.values())
     out = []
@@ -102,6 +114,7 @@ def cross_validate(spark: SparkSession, rows: DataFrame, profile: str, family: s
     for f, tr, va in frames:
         model = fit_family(family, params, tr, n_feat, seed)
         scores.append((f, r2_of(model.transform(va))))
+    release(frames)
     mean = sum(s for _, s in scores) / len(scores) if scores else None
     sd = math.sqrt(sum((s - mean) ** 2 for _, s in scores) / len(scores)) if scores else None
     return spark.createDataFrame([(family, f, s, mean, sd) for f, s in scores],
@@ -121,9 +134,12 @@ def grid_search(spark: SparkSession, rows: DataFrame, profile: str, family: str,
     for i, params in enumerate(grid):
         scores = [r2_of(fit_family(family, params, tr, n_feat, seed).transform(va)) for _, tr, va in frames]
         results.append((i, str(sorted(params.items())), sum(scores) / len(scores) if scores else None))
+    release(frames)
     best_i = max(range(len(results)), key=lambda i: (results[i][2] if results[i][2] is not None else -1e300, -i))
     fm = FeatureModel.fit(rows, profile)
-    model = fit_family(family, grid[best_i], with_label(fm.transform(rows)).cache(), n_feat, seed)
+    full = with_label(fm.transform(rows)).cache()
+    model = fit_family(family, grid[best_i], full, n_feat, seed)
+    full.unpersist()
     table = spark.createDataFrame([(family, i, p, s, i == best_i) for i, p, s in results],
                                   "model string, combo int, params string, mean_cv_r2 double, best boolean")
     return table, grid[best_i], model, fm
@@ -143,21 +159,22 @@ def train_and_score(spark: SparkSession, rows: DataFrame, profile: str, family:
 
     Returns (metrics DataFrame, model, feature model, scored test rows).
     """
-    split = split_train_test(rows, frac, seed).cache()
+    split = split_train_test(rows, frac, seed)
     train, test = split.filter("is_train"), split.filter(~F.col("is_train"))
     fm = FeatureModel.fit(train, profile)
     tr = with_label(fm.transform(train), raw_target).cache()
     model = fit_family(family, params, tr, len(PROFILE_FEATURES[profile]), seed)
-    scored = score_prices(model, with_label(fm.transform(test), raw_target), cap, raw_target).cache()
+    tr.unpersist()
+    scored = score_prices(model, with_label(fm.transform(test), raw_target), cap, raw_target)
     metrics = regression_metrics(scored).select(F.lit(family).alias("model"), F.lit(str(sorted(params.items()))).alias("params"),
                                                 "*")
-    return metrics, model, fm, scored
+    return small(metrics), model, fm, scored
 
 
 def compare_models(spark: SparkSession, rows: DataFrame, profile: str, families: dict[str, dict],
                    k: int = 5, seed: int = 42, cap: float | None = LOG_CAP, raw_target: bool = False) -> DataFrame:
     """Test metrics and CV R² of each family, ranked by test R²; the highest wins."""
-    split = split_train_test(rows, 0.8, seed).cache()
+    split = split_train_test(rows, 0.8, seed)
     train = split.filter("is_train")
     frames = fold_frames(train, profile, k, seed, raw_target)
     parts = []
@@ -167,6 +184,7 @@ def compare_models(spark: SparkSession, rows: DataFrame, profile: str, families:
         cv = [r2_of(fit_family(family, params, tr, n_feat, seed).transform(va)) for _, tr, va in frames]
         cv_mean = sum(cv) / len(cv) if cv else None
         parts.append(metrics.withColumn("cv_r2", F.lit(cv_mean).cast("double")))
+    release(frames)
     table = parts[0]
     for p in parts[1:]:
         table = table.unionByName(p)

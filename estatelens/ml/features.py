@@ -112,7 +112,9 @@ class FeatureModel:
                                         .agg(F.median("_r").alias("type_index")))
                 fb = ratios.agg(F.median("_r")).first()[0]
                 scalars["type_index_fallback"] = fb if fb is not None else 2000.0
-        return cls(profile, scalars, {k: v.cache() for k, v in tables.items()}, as_of_year)
+        # The learned tables have one row per category: checkpointing them cuts the
+        # lineage back to the training rows at a negligible cost.
+        return cls(profile, scalars, {k: v.checkpoint(eager=True) for k, v in tables.items()}, as_of_year)
 
     def transform(self, df: DataFrame) -> DataFrame:
         out = prepare(df)
@@ -160,7 +162,7 @@ class FeatureModel:
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "FeatureModel":
         meta = json.loads(spark.read.json(f"{path}/meta").first()["meta"])
-        tables = {n: spark.read.parquet(f"{path}/tables/{n}").cache() for n in meta["tables"]}
+        tables = {n: spark.read.parquet(f"{path}/tables/{n}") for n in meta["tables"]}
         return cls(meta["profile"], meta["scalars"], tables, meta["as_of_year"])
 
 

@@ -107,19 +107,29 @@ def usable_pages(page_log: DataFrame) -> DataFrame:
             .select(*seg, "page_no", "n_cards"))
 
 
+def first_runs(master: DataFrame) -> DataFrame:
+    """The first run in which each trimmed URL was stored (run labels sort in time order)."""
+    return (master.select(trimmed_url("url").alias("_key"), "run_id").filter(F.col("_key").isNotNull())
+            .groupBy("_key").agg(F.min("run_id").alias("_first_run")))
+
+
 def page_yield(cards: DataFrame, master: DataFrame) -> DataFrame:
     """Per stored page: cards found, cards new to the master and the run's running total.
 
-    ``cards`` has (run_id, page_id, page_no, seq, url); a card is new when its
-    URL is not in the master and it is the first sighting of that URL in the run.
+    ``cards`` has (run_id, page_id, order, url), with ``order`` the arrival order
+    within the run.  A card is new when no earlier run stored its URL and it is
+    the first sighting of that URL in its run.  The running total is a window
+    over one row per page, partitioned by run.
     """
     keyed = cards.withColumn("_key", trimmed_url("url"))
-    known = url_keys(master).withColumn("_known", F.lit(True))
     first = (keyed.filter(F.col("_key").isNotNull()).groupBy("run_id", "_key")
-             .agg(F.min("seq").alias("_first_seq")))
-    flagged = (keyed.join(known, "_key", "left").join(first, ["run_id", "_key"], "left")
-               .withColumn("_new", F.col("_known").isNull() & (F.col("seq") == F.col("_first_seq"))))
+             .agg(F.min("order").alias("_first_order")))
+    flagged = (keyed.join(first_runs(master), "_key", "left").join(first, ["run_id", "_key"], "left")
+               .withColumn("_new", (F.col("_first_run").isNull() | (F.col("_first_run") >= F.col("run_id")))
+                           & (F.col("order") == F.col("_first_order"))))
     per_page = flagged.groupBy("run_id", "page_id").agg(
-        F.count(F.lit(1)).alias("cards"), F.count_if("_new").alias("new_cards"))
-    running = Window.partitionBy("run_id").orderBy("page_id").rowsBetween(Window.unboundedPreceding, 0)
-    return per_page.withColumn("new_in_run", F.sum("new_cards").over(running))
+        F.count(F.lit(1)).alias("cards"), F.count_if("_new").alias("new_cards"),
+        F.min("order").alias("_page_order"))
+    running = Window.partitionBy("run_id").orderBy("_page_order", "page_id").rowsBetween(Window.unboundedPreceding, 0)
+    return (per_page.withColumn("new_in_run", F.sum("new_cards").over(running))
+            .select("run_id", "page_id", "cards", "new_cards", "new_in_run"))

@@ -20,14 +20,14 @@ MARKET_COLUMNS = ["seq", "price", "area_m2", "land_m2", "year_built", "building_
                   "location", "municipality"]
 
 
-def _market(spark: SparkSession, root: str, with_ppm: bool = False) -> DataFrame:
-    rows = market_rows(adverts(spark, root), MARKET_COLUMNS)
+def _market(spark: SparkSession, root: str, with_ppm: bool = False, cols=None) -> DataFrame:
+    rows = market_rows(adverts(spark, root), cols or MARKET_COLUMNS)
     return market_price_per_m2(rows) if with_ppm else rows
 
 
 def top_locations_by_count(spark: SparkSession, root: str) -> DataFrame:
     """The 15 locations with the most market listings, with mean and median price."""
-    return mk.top_locations_by_count(_market(spark, root), 15)
+    return mk.top_locations_by_count(_market(spark, root, cols=["seq", "price", "location"]), 15)
 
 
 TOP_LOCATIONS_BY_COUNT_SQL = with_ctes(MARKET_ROWS_SQL, """
@@ -41,7 +41,7 @@ ORDER BY n DESC, first_seq LIMIT 15""")
 
 def top_locations_by_median(spark: SparkSession, root: str) -> DataFrame:
     """The 12 dearest locations by median market price among those with two listings."""
-    return mk.top_locations_by_median(_market(spark, root), 12, 2, later_first=True)
+    return mk.top_locations_by_median(_market(spark, root, cols=["seq", "price", "location"]), 12, 2, later_first=True)
 
 
 TOP_LOCATIONS_BY_MEDIAN_SQL = with_ctes(MARKET_ROWS_SQL, """
@@ -54,7 +54,7 @@ ORDER BY median_price DESC, first_seq DESC LIMIT 12""")
 
 def describe_listings(spark: SparkSession, root: str) -> DataFrame:
     """Summary statistics of price, area, land, price per m² and year of the market rows."""
-    return mk.describe_listings(_market(spark, root, with_ppm=True))
+    return mk.describe_listings(_market(spark, root, True, ["seq", "price", "area_m2", "land_m2", "year_built"]))
 
 
 def _describe_sql() -> str:
@@ -72,7 +72,7 @@ DESCRIBE_LISTINGS_SQL = with_ctes(MARKET_ROWS_SQL, _describe_sql())
 
 def building_type_summary(spark: SparkSession, root: str) -> DataFrame:
     """Listings per building type with share and mean and median price."""
-    return mk.building_type_summary(_market(spark, root))
+    return mk.building_type_summary(_market(spark, root, cols=["seq", "price", "building_type"]))
 
 
 BUILDING_TYPE_SUMMARY_SQL = with_ctes(MARKET_ROWS_SQL, """
@@ -94,7 +94,7 @@ SELECT region, category, count(*) AS n, median(price) AS median_price FROM base
 
 def price_correlations(spark: SparkSession, root: str) -> DataFrame:
     """Pearson correlation of price with area, land, year and price per m²."""
-    return mk.price_correlations(_market(spark, root, with_ppm=True))
+    return mk.price_correlations(_market(spark, root, True, ["seq", "price", "area_m2", "land_m2", "year_built"]))
 
 
 def _corr_sql() -> str:
@@ -115,7 +115,7 @@ PRICE_CORRELATIONS_SQL = with_ctes(MARKET_ROWS_SQL, _corr_sql())
 
 def price_trend(spark: SparkSession, root: str) -> DataFrame:
     """Least-squares lines of price on area and on construction year."""
-    return mk.price_trend(_market(spark, root))
+    return mk.price_trend(_market(spark, root, cols=["seq", "price", "area_m2", "year_built"]))
 
 
 PRICE_TREND_SQL = with_ctes(MARKET_ROWS_SQL + """,
@@ -134,7 +134,7 @@ FROM pts GROUP BY x""")
 
 def price_histogram(spark: SparkSession, root: str) -> DataFrame:
     """Twenty equal-width bins of market prices with the mean and median."""
-    return mk.histogram(_market(spark, root).select("price"), "price", 20, prefix="price")
+    return mk.histogram(_market(spark, root, cols=["seq", "price"]).select("price"), "price", 20, prefix="price")
 
 
 PRICE_HISTOGRAM_SQL = with_ctes(MARKET_ROWS_SQL + """,
@@ -189,7 +189,8 @@ def filter_building_types(spark: SparkSession, root: str,
                           types=("Samostojna", "dvojček ")) -> DataFrame:
     """Market rows whose building type is in ``types``, ignoring case and padding."""
     from estatelens.operators.filters import filter_building_types as keep_types
-    return keep_types(_market(spark, root), list(types)).select("seq", "building_type", "price")
+    return keep_types(_market(spark, root, cols=["seq", "price", "building_type"]), list(types)).select(
+        "seq", "building_type", "price")
 
 
 FILTER_BUILDING_TYPES_SQL = with_ctes(MARKET_ROWS_SQL, """

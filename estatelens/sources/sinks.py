@@ -29,3 +29,35 @@ def append_listings(rows: DataFrame, master_path: str) -> bool:
 def read_master_run(spark: SparkSession, master_path: str, run_id: str) -> DataFrame:
     """The rows of one run, read with partition pruning."""
     return spark.read.parquet(master_path).filter(F.col("run_id") == F.lit(run_id))
+
+
+# Column types of the SQL listing table.
+SQL_TYPES = {"price": "decimal(12,2)", "area_m2": "decimal(10,2)", "land_m2": "decimal(12,2)",
+             "year_built": "smallint", "price_per_m2": "decimal(10,2)"}
+SQL_COLUMNS = ["title", "location", "municipality", "price", "area_m2", "land_m2", "rooms", "year_built",
+               "energy_class", "price_per_m2", "building_type", "scraped_at", "url", "description"]
+
+
+def write_listings_jdbc(rows: DataFrame, url: str, table: str, properties: dict | None = None) -> int:
+    """Insert listing rows into a SQL table keyed by unique URL, skipping URLs already there.
+
+    The stored keys are read once over JDBC and removed with a left anti join,
+    the rest is cast to the table's types and appended.  Returns the number of
+    rows inserted; a second run with the same input inserts 0.  Write errors
+    surface instead of being swallowed.
+    """
+    spark = rows.sparkSession
+    props = dict(properties or {})
+    typed = rows.select(*[F.col(c).cast(SQL_TYPES[c]).alias(c) if c in SQL_TYPES else F.col(c)
+                          for c in SQL_COLUMNS])
+    try:
+        stored = spark.read.jdbc(url, f"(SELECT url FROM {table}) stored", properties=props)
+        fresh = typed.join(stored, "url", "left_anti")
+    except Exception:
+        fresh = typed
+    fresh = fresh.cache()
+    n = fresh.count()
+    if n:
+        fresh.write.jdbc(url, table, mode="append", properties=props)
+    fresh.unpersist()
+    return n
