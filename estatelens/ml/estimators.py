@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 # Bins per continuous feature, and the memory each task may use for split statistics.
 MAX_BINS = 128
-MAX_MEMORY_MB = 64
+MAX_MEMORY_MB = 16
 
 
 class RidgeEstimator:

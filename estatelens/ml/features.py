@@ -23,6 +23,7 @@ from __future__ import annotations
 import json
 import os
 
+from pyspark.ml import Estimator, Model
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -180,3 +181,25 @@ def _fill_rooms(df: DataFrame, groups: DataFrame, global_median) -> DataFrame:
     return out.withColumn("rooms_n", F.coalesce("rooms_n", "_room_med", F.lit(global_median))).drop("_room_med")
 
 
+
+
+class ProfileFeaturesModel(Model):
+    """Fitted pipeline stage: adds a profile's feature columns and ``features`` vector."""
+
+    def __init__(self, fitted: FeatureModel | None = None):
+        super().__init__()
+        self.fitted = fitted
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        return self.fitted.transform(dataset)
+
+
+class ProfileFeatures(Estimator):
+    """Pipeline stage that fits a profile's encoders, medians and indices on its input."""
+
+    def __init__(self, profile: str = "models", as_of_year: int = 2026):
+        super().__init__()
+        self.profile, self.as_of_year = profile, as_of_year
+
+    def _fit(self, dataset: DataFrame) -> ProfileFeaturesModel:
+        return ProfileFeaturesModel(FeatureModel.fit(dataset, self.profile, self.as_of_year))

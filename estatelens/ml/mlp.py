@@ -73,13 +73,19 @@ class MLPRegressor:
     """Estimator with ``fit(df)`` on a ``features`` vector and a ``label`` column."""
 
     def __init__(self, hidden: int = 24, epochs: int = 30, lr: float = 0.01, batch: int = 256,
-                 seed: int = 42, decay: float = 0.6, decay_every: int = 10, labelCol: str = "label"):
+                 seed: int = 42, decay: float = 0.6, decay_every: int = 10, labelCol: str = "label",
+                 min_rows_per_partition: int = 50_000):
         self.hidden, self.epochs, self.lr, self.batch = hidden, epochs, lr, batch
+        self.min_rows_per_partition = min_rows_per_partition
         self.seed, self.decay, self.decay_every, self.labelCol = seed, decay, decay_every, labelCol
 
     def fit(self, df: DataFrame) -> MLPModel:
         data = df.select(vector_to_array("features").alias("x"), F.col(self.labelCol).cast("double").alias("y"))
-        data = data.repartition(data.sparkSession.sparkContext.defaultParallelism, F.xxhash64("x", "y")).cache()
+        n_rows = data.count()
+        # Averaging partitions' epochs makes progress like one partition's epoch, so a
+        # partition gets at least ``min_rows_per_partition`` rows; small tables train serially.
+        parts = max(1, min(data.sparkSession.sparkContext.defaultParallelism, n_rows // self.min_rows_per_partition))
+        data = data.repartition(parts, F.xxhash64("x", "y")).cache()
         p = len(data.first()["x"])
         stats = data.select(F.posexplode("x").alias("i", "v"), "y").groupBy("i").agg(
             F.avg("v").alias("m"), F.stddev_samp("v").alias("s")).orderBy("i").collect()

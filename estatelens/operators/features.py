@@ -136,3 +136,14 @@ def standardize(train: DataFrame, df: DataFrame, cols: list[str], prefix: str =
 
 def rooms_number(df: DataFrame, col: str = "rooms", out: str = "rooms_n") -> DataFrame:
     return df.withColumn(out, to_number(col))
+
+
+def log_target(df: DataFrame, price: str = "price", out: str = "label") -> DataFrame:
+    """The models' target: the natural log of the price."""
+    return df.withColumn(out, F.log(price))
+
+
+def price_from_log(df: DataFrame, col: str = "prediction", out: str = "predicted", cap: float | None = None) -> DataFrame:
+    """Back to euros: exp of a log prediction, no bias correction; ``cap`` limits the exponent."""
+    y = F.least(F.col(col), F.lit(cap)) if cap is not None else F.col(col)
+    return df.withColumn(out, F.exp(y))

@@ -20,10 +20,9 @@ from estatelens.session import checkpoint_dir
 _LOW_BITS = (1 << 33) - 1
 
 
-def _range_count(df: DataFrame, target_rows_per_range: int = 2_000_000) -> int:
-    spark = df.sparkSession
-    base = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-    return max(1, base)
+def _range_count(df: DataFrame) -> int:
+    """Number of ranges: the session's shuffle partition count, sized for the cluster."""
+    return max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200")))
 
 
 def with_position(df: DataFrame, order: list, name: str = "position",

@@ -11,11 +11,17 @@ from estatelens.streaming.ingest_stream import start_ingest_stream
 
 
 def ingest_pages_stream(spark: SparkSession, root: str) -> DataFrame:
-    """Land the stored pages as one file per run, ingest them as a stream, restart it
-    once (which must add nothing), and return the appended master rows."""
+    """Land the stored pages run by run, in the order the runs happened, ingest them as a
+    stream, restart it once (which must add nothing), and return the appended master rows.
+
+    Each run lands as its own file, so every micro-batch is one run, as pages
+    would arrive from successive crawls.
+    """
     pages = result_pages(spark, root)
     landing = scratch_path(spark, "landing")
-    pages.repartition("run_id").write.partitionBy("run_id").parquet(landing)
+    runs = [r["run_id"] for r in pages.select("run_id").distinct().orderBy("run_id").collect()]
+    for run in runs:
+        pages.filter(pages["run_id"] == run).coalesce(1).write.mode("append").parquet(landing)
     out, ckpt = scratch_path(spark, "stream-master"), scratch_path(spark, "stream-ckpt")
     schema = spark.read.parquet(landing).schema
     for _ in range(2):

@@ -54,3 +54,15 @@ def test_usable_pages(spark):
         "run_id string, deal string, region string, category string, page_no int, n_cards int, failed boolean")
     kept = sorted((r["region"], r["page_no"]) for r in cr.usable_pages(log).collect())
     assert kept == [("x", 1), ("x", 3)]
+
+
+def test_stream_equals_batch(spark):
+    """A restarted stream over the stored pages appends the same adverts as one batch ingest."""
+    import os
+    from estatelens.plans.ingest import ingest_result_pages
+    from estatelens.plans.stream_queries import ingest_pages_stream
+    root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    cols = ["url", "price", "area_m2", "title", "region", "category", "deal", "scraped_at"]
+    batch = sorted(tuple(r) for r in ingest_result_pages(spark, root).select(*cols).collect())
+    stream = sorted(tuple(r) for r in ingest_pages_stream(spark, root).select(*cols).collect())
+    assert stream == batch and len(batch) > 0

@@ -91,3 +91,19 @@ def test_reloaded_model_predicts_the_same(spark, tmp_path):
     a = [r["prediction"] for r in model.transform(feats).orderBy("seq").collect()]
     b = [r["prediction"] for r in again.transform(feats).orderBy("seq").collect()]
     assert a == b
+
+
+def test_profile_features_as_pipeline_stage(spark):
+    import os
+    from pyspark.ml import Pipeline
+    from estatelens.ml.features import ProfileFeatures
+    from estatelens.operators.listings import training_rows
+    from estatelens.sources.tables import adverts
+    root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    cols = ["seq", "price", "area_m2", "land_m2", "year_built", "rooms", "energy_class", "building_type",
+            "location", "municipality"]
+    rows = training_rows(adverts(spark, root), cols).withColumn("label", F.log("price"))
+    model = Pipeline(stages=[ProfileFeatures("models"), est.tree(3)]).fit(rows)
+    scored = model.transform(rows)
+    assert scored.filter(F.col("prediction").isNull()).count() == 0
+    assert scored.count() == rows.count()
