@@ -17,10 +17,11 @@ from estatelens.functions.numbers import to_number
 
 def impute_median(train: DataFrame, df: DataFrame, cols: list[str], fallback: float = 0.0) -> DataFrame:
     """Fill nulls of ``cols`` with the training medians, or ``fallback`` for all-null columns."""
-    med = train.agg(*[F.median(F.col(c).cast("double")).alias(c) for c in cols])
+    # One aggregate row, whatever the size of ``train``.
+    med = train.agg(*[F.median(F.col(c).cast("double")).alias(c) for c in cols]).first()
     out = df
     for c in cols:
-        fill = F.coalesce(med.select(c).scalar(), F.lit(fallback))
+        fill = F.lit(float(med[c]) if med[c] is not None else float(fallback))
         out = out.withColumn(c, F.coalesce(F.col(c).cast("double"), fill))
     return out
 
@@ -125,12 +126,11 @@ def fit_scaler(train: DataFrame, cols: list[str]) -> DataFrame:
 def standardize(train: DataFrame, df: DataFrame, cols: list[str], prefix: str = "z_",
                 names: dict[str, str] | None = None) -> DataFrame:
     """Z-scores of ``cols`` with training means and sample deviations."""
-    stats = fit_scaler(train, cols)
+    stats = fit_scaler(train, cols).first()
     out = df
     for c in cols:
         name = (names or {}).get(c, prefix + c)
-        out = out.withColumn(name, (F.col(c) - stats.select(f"{c}_mean").scalar())
-                             / stats.select(f"{c}_sd").scalar())
+        out = out.withColumn(name, (F.col(c) - F.lit(stats[f"{c}_mean"])) / F.lit(stats[f"{c}_sd"]))
     return out
 
 

@@ -41,8 +41,8 @@ def model_ready_rows(market: DataFrame, year_floor: int = 1900) -> DataFrame:
     medians, and rows still incomplete are dropped.
     """
     year_ok = F.when(F.col("year_built") > year_floor, F.col("year_built"))
-    med = market.agg(F.median("land_m2").alias("land_med"), F.median(year_ok).alias("year_med"))
-    land_med, year_med = med.select("land_med").scalar(), med.select("year_med").scalar()
+    med = market.agg(F.median("land_m2").alias("land_med"), F.median(year_ok).alias("year_med")).first()
+    land_med, year_med = F.lit(med["land_med"]).cast("double"), F.lit(med["year_med"]).cast("double")
     out = (market.filter(F.col("area_m2") > 0)
            .withColumn("land_m2", F.coalesce(F.col("land_m2").cast("double"), land_med))
            .withColumn("year_built", F.coalesce(year_ok.cast("double"), year_med)))

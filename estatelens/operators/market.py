@@ -116,7 +116,11 @@ def histogram(df: DataFrame, col: str, bins: int, prefix: str = "price") -> Data
                    F.avg(v).alias(f"mean_{prefix}"), F.median(v).alias(f"median_{prefix}"))
     stats = stats.withColumn("hi", F.when(F.col("_hi") == F.col("lo"), F.col("lo") + 1).otherwise(F.col("_hi")))
     stats = stats.withColumn("w", (F.col("hi") - F.col("lo")) / bins).drop("_hi")
-    lo, w = stats.select("lo").scalar(), stats.select("w").scalar()
+    bounds = stats.first()
+    lo, w = bounds["lo"], bounds["w"]
+    if lo is None:
+        return df.sparkSession.createDataFrame(
+            [], f"bin int, lo double, hi double, n bigint, mean_{prefix} double, median_{prefix} double")
     counts = (df.filter(v.isNotNull())
               .select(F.least(F.floor((v - lo) / w), F.lit(bins - 1)).cast("int").alias("bin"))
               .groupBy("bin").agg(F.count(F.lit(1)).alias("n")))
