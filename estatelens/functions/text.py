@@ -11,10 +11,14 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # The Unicode White_Space characters, as a regular-expression class that both
-# Java and RE2 read the same way.
+# Java and RE2 read the same way (the SQL restatements use it) ...
 WHITE_SPACE = (r"[\t\n\x0B\f\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}"
                r"\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]")
-TRIM_PATTERN = f"^{WHITE_SPACE}+|{WHITE_SPACE}+$"
+# ... and the same characters as a plain set for ``trim(BOTH chars FROM s)``,
+# which strips them without a regular expression, several times faster.
+WHITE_SPACE_CHARS = ("\t\n\x0b\x0c\r \x85\xa0\u1680"
+                     + "".join(chr(c) for c in range(0x2000, 0x200B))
+                     + "\u2028\u2029\u202f\u205f\u3000")
 
 
 def _col(c) -> Column:
@@ -23,7 +27,7 @@ def _col(c) -> Column:
 
 def trim_ws(c) -> Column:
     """Remove Unicode white space at both ends."""
-    return F.regexp_replace(_col(c), TRIM_PATTERN, "")
+    return F.trim(_col(c), F.lit(WHITE_SPACE_CHARS))
 
 
 def clean_label(c) -> Column:

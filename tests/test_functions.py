@@ -60,3 +60,16 @@ def test_plain_number_text(spark):
     values = [1.0, 495000.0, 12345678.5, 0.25, 2.675, None, -3.0]
     assert _eval(spark, values, nb.plain_number_text, "double") == [
         "1", "495000", "12345678.5", "0.25", "2.675", None, "-3"]
+
+
+def test_trim_matches_white_space_class(spark):
+    """The character-set trim strips exactly what the regular-expression class strips."""
+    import random
+    rng = random.Random(3)
+    alphabet = list(tx.WHITE_SPACE_CHARS) + ["a", "Ž", "\u200b", "\x1c", "/", "-"]
+    values = ["".join(rng.choice(alphabet) for _ in range(rng.randint(0, 7))) for _ in range(300)]
+    by_class = F.regexp_replace(F.col("v"), f"^{tx.WHITE_SPACE}+|{tx.WHITE_SPACE}+$", "")
+    df = spark.createDataFrame([(v,) for v in values], "v string")
+    rows = df.select(by_class.alias("a"), tx.trim_ws("v").alias("b")).collect()
+    assert all(r["a"] == r["b"] for r in rows)
+    assert any(r["a"] != v for r, v in zip(rows, values))
