@@ -8,11 +8,12 @@ inside a batch are resolved by a map-side-combined ``min`` over ``seq``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from estatelens.functions.text import trimmed_url
 from estatelens.operators.listings import ADVERT_COLUMNS
+from estatelens.operators.ranking import running_sum
 
 
 def url_keys(master: DataFrame) -> DataFrame:
@@ -118,8 +119,9 @@ def page_yield(cards: DataFrame, master: DataFrame) -> DataFrame:
 
     ``cards`` has (run_id, page_id, order, url), with ``order`` the arrival order
     within the run.  A card is new when no earlier run stored its URL and it is
-    the first sighting of that URL in its run.  The running total is a window
-    over one row per page, partitioned by run.
+    the first sighting of that URL in its run.  The running total is taken over
+    one row per page with ``running_sum``, so a run with most of the pages is
+    still spread over many tasks.
     """
     keyed = cards.withColumn("_key", trimmed_url("url"))
     first = (keyed.filter(F.col("_key").isNotNull()).groupBy("run_id", "_key")
@@ -130,6 +132,5 @@ def page_yield(cards: DataFrame, master: DataFrame) -> DataFrame:
     per_page = flagged.groupBy("run_id", "page_id").agg(
         F.count(F.lit(1)).alias("cards"), F.count_if("_new").alias("new_cards"),
         F.min("order").alias("_page_order"))
-    running = Window.partitionBy("run_id").orderBy("_page_order", "page_id").rowsBetween(Window.unboundedPreceding, 0)
-    return (per_page.withColumn("new_in_run", F.sum("new_cards").over(running))
+    return (running_sum(per_page, "run_id", ["_page_order", "page_id"], "new_cards", "new_in_run")
             .select("run_id", "page_id", "cards", "new_cards", "new_in_run"))

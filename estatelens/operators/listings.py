@@ -133,10 +133,10 @@ def price_quantile_bounds(df: DataFrame, lo: float = 0.02, hi: float = 0.98) ->
 
 def trim_by_quantile(df: DataFrame, lo: float = 0.02, hi: float = 0.98) -> DataFrame:
     """Keep rows with q(lo) <= price <= q(hi); ties are never split."""
-    bounds = price_quantile_bounds(df, lo, hi)
-    return (df.crossJoin(F.broadcast(bounds))
-            .filter(F.col("price").between(F.col("q_lo"), F.col("q_hi")))
-            .drop("q_lo", "q_hi"))
+    q = df.agg(F.percentile("price", F.array(F.lit(lo), F.lit(hi))).alias("_q"))
+    # One scalar subquery (reused for both ends) instead of a join with the bounds.
+    bounds = q.select("_q").scalar()
+    return df.filter(F.col("price").between(bounds[0], bounds[1]))
 
 
 def v2_rows(adverts: DataFrame, columns: list[str] | None = None) -> DataFrame:

@@ -111,3 +111,37 @@ def upper_cutoff_by_index(df: DataFrame, col: str, q: float = 0.99, tie: str = "
     idx = F.least(F.floor(F.col("n_rows") * F.lit(q)), F.col("n_rows") - 1) + 1
     return (ranked.filter(F.col("position") == idx)
             .select(F.col(col).alias(f"{col}_cut"), F.col("n_rows").alias(f"{col}_n")))
+
+
+def running_sum(df: DataFrame, group: str, order: list[str], value: str, name: str,
+                ranges: int | None = None) -> DataFrame:
+    """Add ``name``: the sum of ``value`` over the rows of the same ``group`` up to
+    and including this row in ``order`` (which must be unique within a group).
+
+    A window partitioned by ``group`` alone would put a group holding a third of
+    all rows into one task.  Instead the rows are range-partitioned on (group,
+    order), so a large group spans many ranges; each range sums its own rows,
+    and the totals of one row per (range, group) give every range the sum of
+    the same group's earlier ranges.
+    """
+    checkpoint_dir(df.sparkSession)
+    keys = [F.col(group)] + [F.col(c) for c in order]
+    n = ranges or _range_count(df)
+    tagged = (df.repartitionByRange(n, *keys)
+              .sortWithinPartitions(*keys)
+              .withColumn("_rid", F.monotonically_increasing_id())
+              .withColumn("_part", F.shiftright(F.col("_rid"), 33))
+              .checkpoint(eager=True))
+    local = Window.partitionBy("_part", group).orderBy("_rid").rowsBetween(Window.unboundedPreceding, 0)
+    earlier = Window.partitionBy(group).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    # One row per (range, group): at most ranges + groups rows.
+    offsets = (tagged.groupBy("_part", group).agg(F.sum(value).alias("_tot"))
+               .withColumn("_offset", F.sum("_tot").over(earlier))
+               .drop("_tot"))
+    # Null only while the whole prefix of the group is null, as a window sum is.
+    total = F.when(F.col("_offset").isNotNull() | F.col("_local").isNotNull(),
+                   F.coalesce(F.col("_offset"), F.lit(0)) + F.coalesce(F.col("_local"), F.lit(0)))
+    return (tagged.withColumn("_local", F.sum(value).over(local))
+            .join(offsets, ["_part", group])
+            .withColumn(name, total)
+            .drop("_rid", "_part", "_local", "_offset"))

@@ -1,5 +1,7 @@
 """Extraction from hand-written result pages (all markup and adverts are made up for the test)."""
 
+import random
+
 from pyspark.sql import functions as F
 
 from estatelens.operators import pages as pg
@@ -69,3 +71,36 @@ def test_label_segments_fails_on_unknown(spark):
     bad = good.withColumn("region", F.lit("atlantis"))
     with pytest.raises(Exception):
         pg.label_segments(bad, regions, cats).collect()
+
+
+def test_page_yield_matches_brute_force(spark):
+    from estatelens.operators.crawl import page_yield
+    rng = random.Random(5)
+    # Made-up cards: run r2 holds most pages; URLs repeat within and across runs, some are blank.
+    cards, order = [], 0
+    for page in range(60):
+        run = "r1" if page < 10 else "r2"
+        for pos in range(rng.randint(0, 6)):
+            order += 1
+            url = rng.choice([f"https://x/{rng.randint(0, 40)}/", " ", None])
+            cards.append((run, f"p{page:02d}", order, url))
+    master = [("r0", f"https://x/{i}/") for i in range(0, 40, 5)] + [("r2", "https://x/1/")]
+    got = {r["page_id"]: (r["cards"], r["new_cards"], r["new_in_run"]) for r in page_yield(
+        spark.createDataFrame(cards, "run_id string, page_id string, order long, url string"),
+        spark.createDataFrame(master, "run_id string, url string")).collect()}
+    first_run = {}
+    for run, url in master:
+        first_run[url] = min(first_run.get(url, run), run)
+    expected, seen, running = {}, set(), {}
+    for run, page, _, url in sorted(cards, key=lambda c: c[2]):
+        key = url.strip() if url and url.strip() else None
+        is_new = key is not None and first_run.get(key, run) >= run and (run, key) not in seen
+        if key is not None:
+            seen.add((run, key))
+        n, k = expected.get(page, (0, 0, run))[:2]
+        expected[page] = (n + 1, k + int(is_new), run)
+    for page in sorted(expected):
+        n, k, run = expected[page]
+        running[run] = running.get(run, 0) + k
+        expected[page] = (n, k, running[run])
+    assert got == expected

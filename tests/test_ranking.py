@@ -58,3 +58,20 @@ def test_stride_and_folds(spark):
 def test_upper_cutoff(spark):
     df = spark.createDataFrame([(i, float(i)) for i in range(100)], "seq long, v double")
     assert rk.upper_cutoff_by_index(df, "v", 0.99).first()["v_cut"] == 99.0
+
+
+def test_running_sum_matches_brute_force(spark):
+    rng = random.Random(11)
+    # One group ("hot") holds most rows so that it spans several ranges; values include nulls.
+    rows = [(rng.choice(["hot", "hot", "hot", "a", "b"]), i, rng.choice([None, 0, 1, 2, 5]))
+            for i in range(400)] + [("lone", 0, 7)]
+    expected = {}
+    for g in {r[0] for r in rows}:
+        total = 0
+        for _, o, v in sorted((r for r in rows if r[0] == g), key=lambda r: r[1]):
+            total += v or 0
+            expected[(g, o)] = total if any(x[2] is not None for x in rows if x[0] == g and x[1] <= o) else None
+    for parts in (1, 6):
+        df = spark.createDataFrame(rows, "g string, o long, v long").repartition(parts)
+        got = {(r["g"], r["o"]): r["s"] for r in rk.running_sum(df, "g", ["o"], "v", "s", ranges=5).collect()}
+        assert got == expected
