@@ -28,8 +28,14 @@ def _stored(spark: SparkSession, path: str) -> DataFrame | None:
 
 
 def start_ingest_stream(spark: SparkSession, landing: str, schema, base_master: DataFrame, out_path: str,
-                        checkpoint: str, regions: DataFrame, categories: DataFrame, files_per_batch: int = 1):
-    """Start the stream with ``availableNow``; it stops once every landed file is ingested."""
+                        checkpoint: str, regions: DataFrame, categories: DataFrame,
+                        files_per_batch: int | None = None):
+    """Start the stream with ``availableNow``; it stops once every landed file is ingested.
+
+    Without ``files_per_batch`` a micro-batch takes every file landed since the
+    last one, so pages that landed together (one crawl run) are ingested
+    together and their first sightings follow arrival order.
+    """
 
     def process(batch: DataFrame, batch_id: int) -> None:
         run = f"stream-{batch_id:06d}"
@@ -40,6 +46,9 @@ def start_ingest_stream(spark: SparkSession, landing: str, schema, base_master:
         new = ingest_pages(batch, known, regions, categories, run)
         append_listings(new, out_path)
 
-    return (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(landing)
+    reader = spark.readStream.schema(schema)
+    if files_per_batch is not None:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return (reader.parquet(landing)
             .writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
             .trigger(availableNow=True).start())

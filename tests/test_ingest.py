@@ -56,13 +56,25 @@ def test_usable_pages(spark):
     assert kept == [("x", 1), ("x", 3)]
 
 
-def test_stream_equals_batch(spark):
-    """A restarted stream over the stored pages appends the same adverts as one batch ingest."""
+
+def test_stream_restart_equals_batch(spark):
+    """Pages landed in two drops and a restart with nothing new append what one batch ingest appends."""
     import os
     from estatelens.plans.ingest import ingest_result_pages
-    from estatelens.plans.stream_queries import ingest_pages_stream
+    from estatelens.session import scratch_path
+    from estatelens.sources.tables import adverts, category_codes, region_codes, result_pages
+    from estatelens.streaming.ingest_stream import start_ingest_stream
     root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    pages = result_pages(spark, root)
+    landing, out, ckpt = (scratch_path(spark, n) for n in ("landing", "out", "ckpt"))
+    last = pages.agg(F.max("run_id")).scalar()
+    drops = [pages.filter(F.col("run_id") < last), pages.filter(F.col("run_id") >= last), None]
+    for drop in drops:
+        if drop is not None:
+            drop.write.mode("append").parquet(landing)
+        start_ingest_stream(spark, landing, pages.schema, adverts(spark, root), out, ckpt,
+                            region_codes(spark, root), category_codes(spark, root)).awaitTermination()
     cols = ["url", "price", "area_m2", "title", "region", "category", "deal", "scraped_at"]
     batch = sorted(tuple(r) for r in ingest_result_pages(spark, root).select(*cols).collect())
-    stream = sorted(tuple(r) for r in ingest_pages_stream(spark, root).select(*cols).collect())
+    stream = sorted(tuple(r) for r in spark.read.parquet(out).select(*cols).collect())
     assert stream == batch and len(batch) > 0
