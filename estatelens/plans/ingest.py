@@ -8,6 +8,7 @@ known URL is never updated, even when its price changed.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -45,9 +46,13 @@ def ingest_pages(pages: DataFrame, master: DataFrame, regions: DataFrame, catego
                  run_id: str, as_of_year: int = 2026) -> DataFrame:
     """New master rows of one run: typed cards, numbered after the master's last ``seq``,
     one per URL (first sighting) and only URLs the master lacks."""
-    cards = typed_cards(pages, regions, categories, as_of_year)
+    # Ranking samples its input before it shuffles it; kept (memory, then local
+    # disk) the parsed cards are read twice instead of parsing the HTML twice.
+    # Lost blocks are parsed again from the pages.
+    cards = typed_cards(pages, regions, categories, as_of_year).persist(StorageLevel.MEMORY_AND_DISK)
     start = master.agg(F.coalesce(F.max("seq"), F.lit(-1))).scalar()
     numbered = with_position(cards, ["scraped_at", "page_id", "pos"], name="_arrival")
+    cards.unpersist()
     numbered = numbered.withColumn("seq", (start + F.col("_arrival")).cast("bigint")).drop("_arrival", "n_rows")
     numbered = numbered.withColumn("run_id", F.lit(run_id))
     firsts = cr.first_per_url(numbered.select(*ADVERT_COLUMNS), ADVERT_COLUMNS)
