@@ -18,6 +18,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from estatelens.session import ship_library
+
 
 def _forward(x, w1, b1, w2, b2):
     h = np.maximum(x @ w1 + b1, 0.0)
@@ -59,6 +61,7 @@ class MLPModel:
         return out * self.y_sd + self.y_mean
 
     def transform(self, df: DataFrame) -> DataFrame:
+        ship_library(df.sparkSession)
         model = self
 
         @F.pandas_udf(T.DoubleType())
@@ -80,6 +83,7 @@ class MLPRegressor:
         self.seed, self.decay, self.decay_every, self.labelCol = seed, decay, decay_every, labelCol
 
     def fit(self, df: DataFrame) -> MLPModel:
+        ship_library(df.sparkSession)
         data = df.select(vector_to_array("features").alias("x"), F.col(self.labelCol).cast("double").alias("y"))
         n_rows = data.count()
         # Averaging partitions' epochs makes progress like one partition's epoch, so a

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+import zipfile
 
 from pyspark.sql import SparkSession
 
@@ -65,3 +66,26 @@ def local_path(path: str) -> str:
         while path.startswith("//"):
             path = path[1:]
     return os.path.abspath(path)
+
+
+def ship_library(spark: SparkSession) -> None:
+    """Make this package importable by the Python workers of every executor.
+
+    Python tasks (``mapInPandas``, Pandas UDFs) unpickle functions of this
+    package, so the workers must import it; this does what ``--py-files``
+    does, once per Spark context: the package is zipped on the driver and
+    handed to ``addPyFile``, which copies it to every executor.
+    """
+    sc = spark.sparkContext
+    if getattr(sc, "_estatelens_shipped", False):
+        return
+    package = os.path.dirname(os.path.abspath(__file__))
+    archive = os.path.join(tempfile.mkdtemp(prefix="estatelens-pyfiles-"), "estatelens.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for folder, _, files in os.walk(package):
+            for f in files:
+                if f.endswith(".py"):
+                    full = os.path.join(folder, f)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(package)))
+    sc.addPyFile(archive)
+    sc._estatelens_shipped = True
