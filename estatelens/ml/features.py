@@ -94,28 +94,31 @@ class FeatureModel:
             scalars["place_index_fallback"] = train.agg(
                 F.median(F.try_divide(F.col("price"), F.col("area_m2")))).first()[0]
         else:
-            med = train.agg(*[F.median(F.col(c).cast("double")).alias(c) for c in MEDIAN_COLUMNS]).first()
+            ratio = F.when(F.col("area_m2") > 0, F.col("price") / F.col("area_m2"))
+            # One pass for every scalar: the medians and, for valuation, the median price per m².
+            extra = [F.median(ratio).alias("_ratio")] if profile == "valuation" else []
+            med = train.agg(*[F.median(F.col(c).cast("double")).alias(c) for c in MEDIAN_COLUMNS], *extra).first()
             scalars["medians"] = {c: (med[c] if med[c] is not None else 0.0) for c in MEDIAN_COLUMNS}
             type_cat = train.withColumn("building_type", F.coalesce("building_type", F.lit("")))
             if profile in ("models", "report"):
                 tables["type_code"] = fe.frequency_codes(type_cat, "building_type").withColumnRenamed("_code", "type_code")
                 scalars["type_default"] = 0
             else:
-                codes = fe.median_price_codes(train, "building_type")
-                tables["type_code"] = codes.withColumnRenamed("_code", "type_code")
-                scalars["type_default"] = codes.count() // 2
-            place_codes = fe.median_price_codes(train, "place")
-            tables["place_code"] = place_codes.withColumnRenamed("_code", "place_code")
-            scalars["place_default"] = place_codes.count() // 2
+                tables["type_code"] = fe.median_price_codes(train, "building_type").withColumnRenamed("_code", "type_code")
+            tables["place_code"] = fe.median_price_codes(train, "place").withColumnRenamed("_code", "place_code")
             if profile == "valuation":
                 ratios = train.filter(F.col("area_m2") > 0).withColumn("_r", F.col("price") / F.col("area_m2"))
                 tables["type_index"] = (ratios.filter(F.col("building_type").isNotNull()).groupBy("building_type")
                                         .agg(F.median("_r").alias("type_index")))
-                fb = ratios.agg(F.median("_r")).first()[0]
-                scalars["type_index_fallback"] = fb if fb is not None else 2000.0
+                scalars["type_index_fallback"] = med["_ratio"] if med["_ratio"] is not None else 2000.0
         # The learned tables have one row per category: checkpointing them cuts the
         # lineage back to the training rows at a negligible cost.
-        return cls(profile, scalars, {k: v.checkpoint(eager=True) for k, v in tables.items()}, as_of_year)
+        tables = {k: v.checkpoint(eager=True) for k, v in tables.items()}
+        if profile not in ("v2", "models", "report"):
+            scalars["type_default"] = tables["type_code"].count() // 2
+        if profile != "v2":
+            scalars["place_default"] = tables["place_code"].count() // 2
+        return cls(profile, scalars, tables, as_of_year)
 
     def transform(self, df: DataFrame) -> DataFrame:
         out = prepare(df)
