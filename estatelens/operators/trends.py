@@ -1,5 +1,5 @@
-"""How the market and the crawl change over time: monthly prices, changed prices
-and the yield of each crawled segment per run.
+"""How the market and the crawl change over time: monthly prices, changed prices,
+how long adverts stay listed, and the yield of each crawled segment per run.
 
 Every operator is a grouped aggregate (combined map-side) followed by joins of
 tables with one row per group, so an advert, segment or month that holds a
@@ -81,3 +81,27 @@ def segment_yield_trend(page_log: DataFrame, master_rows: DataFrame, regions: Da
     return (named.join(new, seg, "left")
             .withColumn("new_adverts", F.coalesce("new_adverts", F.lit(0)).cast("long"))
             .withColumn("share_new", F.when(cards > 0, F.round(F.col("new_adverts") / cards, 4))))
+
+
+def advert_lifetimes(adverts: DataFrame) -> DataFrame:
+    """Per advert URL: the segment it was first seen in, first and last sighting,
+    the last run it was seen in, how often it was seen, and the calendar days
+    between first and last sighting."""
+    rows = adverts.select(canonical_url("url").alias("url"), "seq", "run_id", "region", "category", "scraped_at")
+    per_url = (rows.filter(F.col("url").isNotNull()).groupBy("url")
+               .agg(F.min(F.struct("seq", "region", "category")).alias("_f"),
+                    F.min("scraped_at").alias("first_seen"), F.max("scraped_at").alias("last_seen"),
+                    F.max("run_id").alias("last_run"), F.count(F.lit(1)).alias("sightings")))
+    days = F.datediff(F.col("last_seen").cast("date"), F.col("first_seen").cast("date"))
+    return per_url.select("url", F.col("_f.region").alias("region"), F.col("_f.category").alias("category"),
+                          "first_seen", "last_seen", "last_run", "sightings", days.alias("days_listed"))
+
+
+def days_on_market(lifetimes: DataFrame, latest_run) -> DataFrame:
+    """Per region and category: adverts, median and mean days listed, and how many
+    were still seen in ``latest_run`` (a run label or a scalar column)."""
+    return (lifetimes.groupBy("region", "category")
+            .agg(F.count(F.lit(1)).alias("adverts"),
+                 F.median("days_listed").alias("median_days"),
+                 F.round(F.avg("days_listed"), 2).alias("mean_days"),
+                 F.count_if(F.col("last_run") == latest_run).alias("seen_in_latest_run")))

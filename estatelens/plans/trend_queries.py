@@ -8,6 +8,7 @@ SQL over views named after the tables, for the tests.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from estatelens.operators import trends as tr
 from estatelens.operators.listings import first_seen, market_price_per_m2, market_rows
@@ -82,3 +83,25 @@ SELECT n.run_id, n.deal, n.region, n.category, pages_kept, cards_found,
        CASE WHEN cards_found > 0 THEN round(coalesce(new_adverts, 0) / cards_found, 4) END AS share_new
 FROM named n LEFT JOIN new w
   ON n.run_id = w.run_id AND n.deal = w.deal AND n.region = w.region AND n.category = w.category""")
+
+
+def days_on_market(spark: SparkSession, root: str) -> DataFrame:
+    """Per region and category: how many adverts were stored, how many calendar days
+    lay between their first and last sighting (median and mean), and how many
+    were still seen in the latest run."""
+    ads = adverts(spark, root)
+    latest = ads.agg(F.max("run_id")).scalar()
+    return tr.days_on_market(tr.advert_lifetimes(ads), latest)
+
+
+DAYS_ON_MARKET_SQL = f"""
+WITH s AS (SELECT {canon_url('url')} AS url, seq, run_id, region, category, scraped_at FROM adverts),
+per AS (SELECT url, arg_min(region, seq) AS region, arg_min(category, seq) AS category,
+               date_diff('day', CAST(min(scraped_at) AS DATE), CAST(max(scraped_at) AS DATE)) AS days_listed,
+               max(run_id) AS last_run
+        FROM s WHERE url IS NOT NULL GROUP BY url)
+SELECT region, category, count(*) AS adverts, median(days_listed) AS median_days,
+       round(avg(days_listed), 2) AS mean_days,
+       count(*) FILTER (WHERE last_run = (SELECT max(run_id) FROM adverts)) AS seen_in_latest_run
+FROM per GROUP BY region, category
+"""
