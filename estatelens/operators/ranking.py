@@ -4,8 +4,8 @@ An unpartitioned window would pull every row into one task.  Instead the rows
 are range-partitioned on the full, unique order key (so one heavily repeated
 value is still spread over many ranges), sorted inside each range and tagged
 with ``monotonically_increasing_id``, which encodes (range, offset).  The tagged
-table is checkpointed to the shared checkpoint folder, which fixes the ranges
-and survives lost executors.  Counting rows per range gives a table of a few
+table is written as Parquet to the shared checkpoint folder, which fixes the
+ranges and survives lost executors.  Counting rows per range gives a table of a few
 thousand offsets at most, which is broadcast back, so every row gets its exact
 1-based position without any single task seeing more than one range.
 """
@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from estatelens.session import checkpoint_dir
+from estatelens.session import scratch_path
 
 _LOW_BITS = (1 << 33) - 1
 
@@ -30,17 +30,22 @@ def with_position(df: DataFrame, order: list, name: str = "position",
     """Add the exact 1-based position of each row in ``order``.
 
     ``order`` must make the order total (end it with a unique key) so that the
-    result does not depend on partitioning.  The returned frame is
-    checkpointed; it also carries ``n_rows``, the total number of rows.
+    result does not depend on partitioning.  The returned frame is read
+    back from a Parquet table in the shared folder; it also carries
+    ``n_rows``, the total number of rows.
     """
     spark = df.sparkSession
-    checkpoint_dir(spark)
     cols = [F.col(c) if isinstance(c, str) else c for c in order]
     n = ranges or _range_count(df)
-    tagged = (df.repartitionByRange(n, *cols)
-              .sortWithinPartitions(*cols)
-              .withColumn("_rid", F.monotonically_increasing_id())
-              .checkpoint(eager=True))
+    # Written as Parquet to the shared folder: the lineage is cut as with a
+    # checkpoint, the per-range counts below read only the ``_rid`` column,
+    # and later steps read only the columns they use.
+    path = scratch_path(spark, "ranked")
+    (df.repartitionByRange(n, *cols)
+     .sortWithinPartitions(*cols)
+     .withColumn("_rid", F.monotonically_increasing_id())
+     .write.parquet(path))
+    tagged = spark.read.parquet(path)
     part = F.shiftright(F.col("_rid"), 33)
     counts = tagged.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_cnt"))
     whole = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
@@ -124,14 +129,16 @@ def running_sum(df: DataFrame, group: str, order: list[str], value: str, name: s
     and the totals of one row per (range, group) give every range the sum of
     the same group's earlier ranges.
     """
-    checkpoint_dir(df.sparkSession)
+    spark = df.sparkSession
     keys = [F.col(group)] + [F.col(c) for c in order]
     n = ranges or _range_count(df)
-    tagged = (df.repartitionByRange(n, *keys)
-              .sortWithinPartitions(*keys)
-              .withColumn("_rid", F.monotonically_increasing_id())
-              .withColumn("_part", F.shiftright(F.col("_rid"), 33))
-              .checkpoint(eager=True))
+    path = scratch_path(spark, "running")
+    (df.repartitionByRange(n, *keys)
+     .sortWithinPartitions(*keys)
+     .withColumn("_rid", F.monotonically_increasing_id())
+     .withColumn("_part", F.shiftright(F.col("_rid"), 33))
+     .write.parquet(path))
+    tagged = spark.read.parquet(path)
     local = Window.partitionBy("_part", group).orderBy("_rid").rowsBetween(Window.unboundedPreceding, 0)
     earlier = Window.partitionBy(group).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     # One row per (range, group): at most ranges + groups rows.
