@@ -21,7 +21,6 @@ Profiles and their features, in order:
 from __future__ import annotations
 
 import json
-import os
 
 from pyspark.ml import Estimator, Model
 from pyspark.ml.feature import VectorAssembler

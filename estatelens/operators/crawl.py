@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from estatelens.functions.text import trimmed_url
-from estatelens.operators.listings import ADVERT_COLUMNS
 from estatelens.operators.ranking import running_sum
 
 

@@ -15,7 +15,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from estatelens.operators.listings import ADVERT_COLUMNS
 from estatelens.plans.ingest import ingest_pages
 from estatelens.sources.sinks import append_listings
 

@@ -1,6 +1,5 @@
 """Field typing rules on small hand-made values, including awkward ones."""
 
-import pytest
 from pyspark.sql import functions as F
 
 from estatelens.functions import numbers as nb

@@ -2,8 +2,6 @@
 
 import random
 
-from pyspark.sql import functions as F
-
 from estatelens.operators import ranking as rk
 
 
