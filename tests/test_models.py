@@ -107,3 +107,18 @@ def test_profile_features_as_pipeline_stage(spark):
     scored = model.transform(rows)
     assert scored.filter(F.col("prediction").isNull()).count() == 0
     assert scored.count() == rows.count()
+
+
+def test_library_is_shipped_once(spark):
+    """Python steps hand the package to the executors once per Spark context."""
+    import os
+    import zipfile
+    from pyspark import SparkFiles
+    from estatelens.session import ship_library
+    ship_library(spark)
+    ship_library(spark)
+    archive = os.path.join(SparkFiles.getRootDirectory(), "estatelens.zip")
+    assert os.path.exists(archive)
+    names = zipfile.ZipFile(archive).namelist()
+    assert "estatelens/__init__.py" in names and "estatelens/ml/mlp.py" in names
+    assert spark.sparkContext._estatelens_shipped
