@@ -7,7 +7,9 @@ import tempfile
 import uuid
 import zipfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+_scratch: set[str] = set()
 
 
 def build_session(master: str | None = None, app_name: str = "estatelens",
@@ -56,16 +58,39 @@ def checkpoint_dir(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, unused path below the checkpoint folder for a table a job writes."""
     base = checkpoint_dir(spark)
-    return f"{base.rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
+    path = f"{base.rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
+    _scratch.add(path)
+    return path
+
 
+def stage(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as Parquet below the shared folder and read it back.
+
+    The lineage ends there, so a lost executor costs a re-read, and later steps
+    read only the columns they use.
+    """
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so the path can be handed to Python I/O."""
-    if path.startswith("file:"):
-        path = path[5:]
-        while path.startswith("//"):
-            path = path[1:]
-    return os.path.abspath(path)
+
+def release_scratch(spark: SparkSession, keep: DataFrame | None = None) -> int:
+    """Delete the scratch tables that this process wrote, and return how many.
+
+    Call it once a job's result has been written elsewhere: results read from a
+    scratch table cannot be read again afterwards.  ``keep`` spares the tables
+    that this frame still reads.
+    """
+    needed = {f.rsplit("/", 1)[0] for f in keep.inputFiles()} if keep is not None else set()
+    done = 0
+    for path in list(_scratch):
+        if any(n.rstrip("/").endswith(path.split(":", 1)[-1].lstrip("/")) for n in needed):
+            continue
+        folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+        _scratch.discard(path)
+        done += 1
+    return done
 
 
 def ship_library(spark: SparkSession) -> None:
