@@ -74,18 +74,15 @@ def stage(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def release_scratch(spark: SparkSession, keep: DataFrame | None = None) -> int:
-    """Delete the scratch tables that this process wrote, and return how many.
+def release_scratch(spark: SparkSession, paths: list[str] | None = None) -> int:
+    """Delete scratch tables that this process wrote (``paths``, or all), and return how many.
 
-    Call it once a job's result has been written elsewhere: results read from a
-    scratch table cannot be read again afterwards.  ``keep`` spares the tables
-    that this frame still reads.
+    Call it once a job's result has been written elsewhere: a frame that reads a
+    scratch table cannot be read again afterwards.  Paths that this process did
+    not hand out are left alone.
     """
-    needed = {f.rsplit("/", 1)[0] for f in keep.inputFiles()} if keep is not None else set()
     done = 0
-    for path in list(_scratch):
-        if any(n.rstrip("/").endswith(path.split(":", 1)[-1].lstrip("/")) for n in needed):
-            continue
+    for path in list(_scratch if paths is None else _scratch.intersection(paths)):
         folder = spark._jvm.org.apache.hadoop.fs.Path(path)
         folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
         _scratch.discard(path)
