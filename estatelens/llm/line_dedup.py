@@ -123,7 +123,8 @@ def drop_repeated_lines(documents: DataFrame, id_col: str = "doc_id", text_col:
     runs = LineRuns(spark, min_documents=min_documents)
     for b in range(batches):
         runs.add(lines.filter(F.col("batch") == b).select("id", "key"))
-    drops = (lines.join(runs.repeated(), "key").filter("id != keeper")
+    # Read from a plain table, the repeated keys are broadcast if small, else a hot key's lines can be split.
+    drops = (lines.join(stage(runs.repeated(), "repeated"), "key").filter("id != keeper")
              .groupBy(F.col("id").alias("_line_doc")).agg(F.collect_set("key").alias("_drop")))
     drops = stage(drops, "linedrops")
     runs.close()
