@@ -29,7 +29,7 @@ GROUPS = 16
 GROUP_SIZE = 16
 WORD_CLASSES = 159
 SHAPES = GROUPS * GROUP_SIZE - WORD_CLASSES - 1
-BUCKETS = 1 << 13
+BUCKETS = 1 << 12
 ROUNDS = 4
 WORKERS = 6
 STEP = 0.3
@@ -120,7 +120,8 @@ class ClassModel:
                 weights[at_rows] -= STEP * sums / np.sqrt(past[at_rows])[:, None]
 
     def pack(self) -> bytes:
-        return np.concatenate([self.group.ravel(), self.member.ravel()]).tobytes()
+        """The weights in half precision, small enough to gather from every worker."""
+        return np.concatenate([self.group.ravel(), self.member.ravel()]).astype(np.float16).tobytes()
 
 
 @dataclass
@@ -199,10 +200,11 @@ def _fit(texts: DataFrame, vocabulary: Vocabulary) -> ClassModel:
             if n:
                 yield pa.RecordBatch.from_arrays([pa.array([n]), pa.array([own.pack()], pa.binary())], ["n", "weights"])
 
-        total, mean = 0, 0.0
-        for n, packed in texts.mapInArrow(improve, "n long, weights binary").toLocalIterator():
+        total, mean = 0, np.float32(0)
+        for n, packed in texts.mapInArrow(improve, "n long, weights binary").collect():  # one row per worker
             total += n
-            mean = mean + (np.frombuffer(packed, np.float32) - mean) * np.float32(n / total)
+            mean = mean + (np.frombuffer(packed, np.float16).astype(np.float32) - mean) * np.float32(n / total)
+        shared.destroy()
         if not total:
             break
         split = BUCKETS * GROUPS
