@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from estatelens.llm.frequent import most_frequent
 from estatelens.llm.words import Words, find_words, slices
 from estatelens.session import ship_library, stage
 
@@ -164,7 +165,7 @@ def count_words(texts: DataFrame) -> DataFrame:
 
 def _vocabulary(counts: DataFrame) -> Vocabulary:
     total, size = counts.agg(F.sum("n"), F.count(F.lit(1))).first()
-    top = counts.orderBy(F.desc("n"), "word").limit(KNOWN_WORDS).toPandas()
+    top = most_frequent(counts, "n", KNOWN_WORDS).toPandas().sort_values(["n", "word"], ascending=[False, True])
     hashes = top["word"].to_numpy(np.int64).view(np.uint64)
     classes = np.full(len(top), -1)
     own = np.flatnonzero(hashes != END)[:WORD_CLASSES]

@@ -15,6 +15,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from estatelens.llm.frequent import most_frequent
 from estatelens.session import stage
 
 CANDIDATE = r"[A-Za-z0-9+/_=\-]{16,}"
@@ -29,9 +30,8 @@ NAMES = ["path", "word_before", "word_after"]
 def dictionary(documents: DataFrame, text_col: str = "text", words: int = DICTIONARY_WORDS) -> DataFrame:
     """Distinct ``gram``s (four letters) of the corpus's most frequent words; the table's size is bounded."""
     found = (documents.select(F.explode(F.split(F.lower(text_col), r"[^a-z]+")).alias("word"))
-             .filter(F.length("word").between(4, LONGEST_WORD)).groupBy("word").count()
-             .orderBy(F.desc("count"), "word").limit(words))
-    return found.select(F.explode(_grams(F.col("word"))).alias("gram")).distinct()
+             .filter(F.length("word").between(4, LONGEST_WORD)).groupBy("word").agg(F.count(F.lit(1)).alias("n")))
+    return most_frequent(stage(found, "words"), "n", words).select(F.explode(_grams(F.col("word"))).alias("gram")).distinct()
 
 
 def _grams(word: Column) -> Column:
@@ -72,7 +72,7 @@ def add_features(found: DataFrame, grams: DataFrame) -> DataFrame:
     covered = parts.groupBy(F.col("found").alias("_covered")).agg(F.avg(F.coalesce("known", F.lit(0.0))).alias("coverage"))
     return (found.withColumn("size", F.length("found").cast("double"))
             .withColumn("transitions", (F.length(kinds) - 1).cast("double"))
-            .join(covered, F.col("found") == F.col("_covered")).drop("_covered"))
+            .join(stage(covered, "coverage"), F.col("found") == F.col("_covered")).drop("_covered"))
 
 
 def fit_filter(findings: DataFrame, grams: DataFrame, text_col: str = "text", path_col: str = "source",
