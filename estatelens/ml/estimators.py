@@ -20,9 +20,8 @@ from pyspark.ml.regression import (DecisionTreeRegressor, GBTRegressor, LinearRe
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Bins per continuous feature, and the memory each task may use for split statistics.
+# Bins per continuous feature.
 MAX_BINS = 128
-MAX_MEMORY_MB = 16
 
 
 class RidgeEstimator:
@@ -44,21 +43,21 @@ class RidgeEstimator:
 
 def tree(max_depth: int = 5, seed: int = 42, label: str = "label"):
     return DecisionTreeRegressor(featuresCol="features", labelCol=label, maxDepth=max_depth,
-                                 minInstancesPerNode=2, maxBins=MAX_BINS, maxMemoryInMB=MAX_MEMORY_MB, seed=seed)
+                                 minInstancesPerNode=2, maxBins=MAX_BINS, seed=seed)
 
 
 def forest(n_trees: int = 20, max_depth: int = 5, n_features: int = 7, seed: int = 42, label: str = "label"):
     per_split = str(max(1, int(math.floor(math.sqrt(n_features)))))
     return RandomForestRegressor(featuresCol="features", labelCol=label, numTrees=n_trees, maxDepth=max_depth,
                                  minInstancesPerNode=2, featureSubsetStrategy=per_split, maxBins=MAX_BINS,
-                                 bootstrap=True, maxMemoryInMB=MAX_MEMORY_MB, seed=seed)
+                                 bootstrap=True, seed=seed)
 
 
 def boosted(rounds: int = 500, lr: float = 0.05, max_depth: int = 6, seed: int = 42, label: str = "label"):
     """Boosted trees with 0.8 row and column sampling and at least 3 rows per leaf."""
     return GBTRegressor(featuresCol="features", labelCol=label, maxIter=rounds, stepSize=lr, maxDepth=max_depth,
                         subsamplingRate=0.8, featureSubsetStrategy="0.8", minInstancesPerNode=3,
-                        maxBins=MAX_BINS, maxMemoryInMB=MAX_MEMORY_MB, seed=seed)
+                        maxBins=MAX_BINS, seed=seed)
 
 
 def boosted_early_stop(rounds: int = 500, lr: float = 0.05, max_depth: int = 8, seed: int = 42,
@@ -66,5 +65,5 @@ def boosted_early_stop(rounds: int = 500, lr: float = 0.05, max_depth: int = 8,
     """Boosted trees that stop when the held-out slice (``is_valid`` true) stops improving."""
     return GBTRegressor(featuresCol="features", labelCol=label, maxIter=rounds, stepSize=lr, maxDepth=max_depth,
                         subsamplingRate=0.8, featureSubsetStrategy="0.8", minInstancesPerNode=10,
-                        maxBins=MAX_BINS, maxMemoryInMB=MAX_MEMORY_MB, seed=seed,
+                        maxBins=MAX_BINS, seed=seed,
                         validationIndicatorCol="is_valid", validationTol=tol)

@@ -28,8 +28,6 @@ GRIDS = {
     "forest": [{"n_trees": t, "max_depth": d} for t in (10, 20) for d in (3, 5, 7)],
     "mlp": [{"hidden": h, "epochs": e} for h in (16, 24) for e in (20, 30)],
 }
-# Cap on the log-price exponent when converting predictions back to euros.
-LOG_CAP = 15.0
 
 
 def make_estimator(family: str, params: dict, n_features: int, seed: int = 42):
@@ -89,7 +87,7 @@ def r2_of(pred: DataFrame, label: str = "label") -> float:
 
 
 def fold_frames(rows: DataFrame, profile: str, k: int = 5, seed: int = 42, raw_target: bool = False):
-    """Cached (fold, train features, validation features) for every usable fold."""
+    """Cached (fold, train features, validation features) for every fold; too few rows are an error."""
     folded = assign_folds(rows, k, seed)
     sizes = {r["fold"]: r["count"] for r in folded.groupBy("fold").count().collect()}
     total = sum(sizes.values())
@@ -97,7 +95,7 @@ def fold_frames(rows: DataFrame, profile: str, k: int = 5, seed: int = 42, raw_t
     for f in range(k):
         n_valid = sizes.get(f, 0)
         if total - n_valid < 10 or n_valid < 2:
-            continue
+            raise ValueError(f"fold {f} of {k} has {n_valid} of {total} rows: too few to train on the rest and score it")
         tr, va = folded.filter(F.col("fold") != f), folded.filter(F.col("fold") == f)
         fm = FeatureModel.fit(tr, profile)
         out.append((f, with_label(fm.transform(tr), raw_target).cache(),
@@ -145,7 +143,7 @@ def grid_search(spark: SparkSession, rows: DataFrame, profile: str, family: str,
     return table, grid[best_i], model, fm
 
 
-def score_prices(model, feat: DataFrame, cap: float | None = LOG_CAP, raw_target: bool = False) -> DataFrame:
+def score_prices(model, feat: DataFrame, cap: float | None = None, raw_target: bool = False) -> DataFrame:
     """Predictions converted back to euros, with the actual price."""
     pred = model.transform(feat)
     back = F.col("prediction") if raw_target else F.exp(
@@ -154,7 +152,7 @@ def score_prices(model, feat: DataFrame, cap: float | None = LOG_CAP, raw_target
 
 
 def train_and_score(spark: SparkSession, rows: DataFrame, profile: str, family: str, params: dict,
-                    frac: float = 0.8, seed: int = 42, cap: float | None = LOG_CAP, raw_target: bool = False):
+                    frac: float = 0.8, seed: int = 42, cap: float | None = None, raw_target: bool = False):
     """80/20 split, features fitted on the training part, test metrics in euros.
 
     Returns (metrics DataFrame, model, feature model, scored test rows).
@@ -172,7 +170,7 @@ def train_and_score(spark: SparkSession, rows: DataFrame, profile: str, family:
 
 
 def compare_models(spark: SparkSession, rows: DataFrame, profile: str, families: dict[str, dict],
-                   k: int = 5, seed: int = 42, cap: float | None = LOG_CAP, raw_target: bool = False) -> DataFrame:
+                   k: int = 5, seed: int = 42, cap: float | None = None, raw_target: bool = False) -> DataFrame:
     """Test metrics and CV R² of each family, ranked by test R²; the highest wins."""
     split = split_train_test(rows, 0.8, seed)
     train = split.filter("is_train")

@@ -75,21 +75,19 @@ class MLPModel:
 class MLPRegressor:
     """Estimator with ``fit(df)`` on a ``features`` vector and a ``label`` column."""
 
-    def __init__(self, hidden: int = 24, epochs: int = 30, lr: float = 0.01, batch: int = 256,
+    def __init__(self, hidden: int = 24, epochs: int = 30, lr: float = 0.05, batch: int = 32,
                  seed: int = 42, decay: float = 0.6, decay_every: int = 10, labelCol: str = "label",
-                 min_rows_per_partition: int = 50_000):
+                 partitions: int = 4):
         self.hidden, self.epochs, self.lr, self.batch = hidden, epochs, lr, batch
-        self.min_rows_per_partition = min_rows_per_partition
+        self.partitions = partitions
         self.seed, self.decay, self.decay_every, self.labelCol = seed, decay, decay_every, labelCol
 
     def fit(self, df: DataFrame) -> MLPModel:
         ship_library(df.sparkSession)
         data = df.select(vector_to_array("features").alias("x"), F.col(self.labelCol).cast("double").alias("y"))
-        n_rows = data.count()
-        # Averaging partitions' epochs makes progress like one partition's epoch, so a
-        # partition gets at least ``min_rows_per_partition`` rows; small tables train serially.
-        parts = max(1, min(data.sparkSession.sparkContext.defaultParallelism, n_rows // self.min_rows_per_partition))
-        data = data.repartition(parts, F.xxhash64("x", "y")).cache()
+        # Equal rows have equal places, so a seed fixes the result whatever the input's order.
+        place = F.xxhash64(F.lit(self.seed), "x", "y")
+        data = data.repartition(self.partitions, place).sortWithinPartitions(place, "y").cache()
         p = len(data.first()["x"])
         stats = data.select(F.posexplode("x").alias("i", "v"), "y").groupBy("i").agg(
             F.avg("v").alias("m"), F.stddev_samp("v").alias("s")).orderBy("i").collect()
@@ -107,19 +105,18 @@ class MLPRegressor:
             current = data.sparkSession.sparkContext.broadcast(theta)
 
             def local_epoch(batches, epoch=epoch, rate=rate, current=current):
-                frames = [b for b in batches]
-                if not frames:
-                    return
-                pdf = pd.concat(frames)
-                x = (np.stack(pdf["x"].to_numpy()) - x_mean) / x_sd
-                y = (pdf["y"].to_numpy() - y_mean) / y_sd
-                order = np.random.default_rng(seed * 1000 + epoch + int(abs(y.sum()) * 1e3) % 997).permutation(len(y))
+                rng, n = np.random.default_rng([seed, epoch]), 0
                 w1, b1, w2, b2 = _unpack(np.array(current.value), p, h)
-                for s in range(0, len(y), batch):
-                    idx = order[s:s + batch]
-                    g = gradients(x[idx], y[idx], w1, b1, w2, b2)
-                    w1, b1, w2, b2 = w1 - rate * g[0], b1 - rate * g[1], w2 - rate * g[2], b2 - rate * g[3]
-                yield pd.DataFrame({"n": [len(y)], "theta": [_pack(w1, b1, w2, b2).tolist()]})
+                for pdf in batches:
+                    x = (np.stack(pdf["x"].to_numpy()) - x_mean) / x_sd
+                    y = (pdf["y"].to_numpy() - y_mean) / y_sd
+                    order, n = rng.permutation(len(y)), n + len(y)
+                    for s in range(0, len(y), batch):
+                        idx = order[s:s + batch]
+                        g = gradients(x[idx], y[idx], w1, b1, w2, b2)
+                        w1, b1, w2, b2 = w1 - rate * g[0], b1 - rate * g[1], w2 - rate * g[2], b2 - rate * g[3]
+                if n:
+                    yield pd.DataFrame({"n": [n], "theta": [_pack(w1, b1, w2, b2).tolist()]})
 
             parts = data.mapInPandas(local_epoch, "n long, theta array<double>").collect()
             total = sum(r["n"] for r in parts)

@@ -113,9 +113,12 @@ def first_runs(master: DataFrame) -> DataFrame:
             .groupBy("_key").agg(F.min("run_id").alias("_first_run")))
 
 
-def page_yield(cards: DataFrame, master: DataFrame) -> DataFrame:
+def page_yield(cards: DataFrame, master: DataFrame, pages: DataFrame | None = None) -> DataFrame:
     """Per stored page: cards found, cards new to the master and the run's running total.
 
+    ``pages`` (run_id, page_id, order) lists the stored pages, so that pages
+    without cards count too; without it, only pages with cards are known.
+
     ``cards`` has (run_id, page_id, order, url), with ``order`` the arrival order
     within the run.  A card is new when no earlier run stored its URL and it is
     the first sighting of that URL in its run.  The running total is taken over
@@ -131,5 +134,8 @@ def page_yield(cards: DataFrame, master: DataFrame) -> DataFrame:
     per_page = flagged.groupBy("run_id", "page_id").agg(
         F.count(F.lit(1)).alias("cards"), F.count_if("_new").alias("new_cards"),
         F.min("order").alias("_page_order"))
+    if pages is not None:
+        per_page = (pages.select("run_id", "page_id", F.col("order").alias("_page_order"))
+                    .join(per_page.drop("_page_order"), ["run_id", "page_id"], "left").fillna(0, ["cards", "new_cards"]))
     return (running_sum(per_page, "run_id", ["_page_order", "page_id"], "new_cards", "new_in_run")
             .select("run_id", "page_id", "cards", "new_cards", "new_in_run"))

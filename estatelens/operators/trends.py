@@ -39,7 +39,7 @@ def stale_prices(adverts: DataFrame) -> DataFrame:
     per_url = (rows.filter(F.col("url").isNotNull()).groupBy("url")
                .agg(F.min(sighting).alias("_f"),
                     F.max(F.when(F.col("price").isNotNull(), sighting)).alias("_l"),
-                    F.count(F.lit(1)).alias("sightings")))
+                    F.count_distinct("seq").alias("sightings")))
     first, latest = F.col("_f.price"), F.col("_l.price")
     change = latest - first
     return (per_url.filter(first.isNotNull() & latest.isNotNull() & (F.col("_l.run_id") > F.col("_f.run_id"))

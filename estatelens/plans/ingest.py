@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from estatelens.functions.numbers import parse_area_text, parse_price_text, parse_year_text, round_half_up
-from estatelens.functions.text import location_from_title
+from estatelens.functions.text import canonical_url, location_from_title
 from estatelens.operators import crawl as cr
 from estatelens.operators import pages as pg
 from estatelens.operators.listings import ADVERT_COLUMNS
@@ -56,7 +56,8 @@ def ingest_pages(pages: DataFrame, master: DataFrame, regions: DataFrame, catego
     numbered = numbered.withColumn("seq", (start + F.col("_arrival")).cast("bigint")).drop("_arrival", "n_rows")
     numbered = numbered.withColumn("run_id", F.lit(run_id))
     firsts = cr.first_per_url(numbered.select(*ADVERT_COLUMNS), ADVERT_COLUMNS)
-    return cr.new_listings(firsts, master).select(*ADVERT_COLUMNS)
+    # Card URLs are canonical; stored ones are brought to the same form before they are compared.
+    return cr.new_listings(firsts, master.withColumn("url", canonical_url("url"))).select(*ADVERT_COLUMNS)
 
 
 def ingest_result_pages(spark: SparkSession, root: str, run_id: str = "pages-ingest") -> DataFrame:
@@ -75,6 +76,6 @@ def ingest_result_pages_audit(spark: SparkSession, root: str) -> DataFrame:
     master = adverts(spark, root)
     pages = result_pages(spark, root)
     cards = typed_cards(pages, region_codes(spark, root), category_codes(spark, root))
-    audit = cr.ingest_audit(cards, master, None)
+    audit = cr.ingest_audit(cards, master.withColumn("url", canonical_url("url")), None)
     blocked = pg.flag_blocked_pages(pages).agg(F.count_if("blocked")).scalar()
     return audit.withColumn("failed_pages", blocked)

@@ -45,7 +45,7 @@ def stale_prices(spark: SparkSession, root: str) -> DataFrame:
 STALE_PRICES_SQL = f"""
 WITH s AS (SELECT {canon_url('url')} AS url, seq, run_id, price FROM adverts),
 f AS (SELECT url, arg_min(run_id, seq) AS first_run, arg_min_null(price, seq) AS first_price,
-             count(*) AS sightings FROM s WHERE url IS NOT NULL GROUP BY url),
+             count(DISTINCT seq) AS sightings FROM s WHERE url IS NOT NULL GROUP BY url),
 l AS (SELECT url, arg_max(run_id, seq) AS latest_run, arg_max(price, seq) AS latest_price
       FROM s WHERE url IS NOT NULL AND price IS NOT NULL GROUP BY url)
 SELECT f.url, first_run, first_price, latest_run, latest_price, latest_price - first_price AS change,

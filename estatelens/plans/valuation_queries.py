@@ -100,6 +100,39 @@ SELECT request_id, coalesce({label('r.building_type')}, d_type) AS building_type
 FROM valuation_requests r, d""")
 
 
+def complete_requests_v2(spark: SparkSession, root: str) -> DataFrame:
+    """Valuation requests as the v2 model reads them: fixed defaults, building age and energy score."""
+    rows = v2_rows(adverts(spark, root), TRAIN_COLUMNS)
+    return vl.complete_requests_v2(valuation_requests(spark, root), rows).drop("energy_class")
+
+
+COMPLETE_REQUESTS_V2_SQL = with_ctes(V2_ROWS_SQL, f"""
+SELECT request_id, coalesce({label('building_type')}, 'Stanovanje') AS building_type, {label('place')} AS place,
+       coalesce(area_m2, 100) AS area_m2, greatest(coalesce(land_m2, 0), 0) AS land_m2,
+       coalesce(year_built, 2000) AS year_built,
+       CASE WHEN 2026 - coalesce(year_built, 2000) BETWEEN 0 AND 200 THEN 2026 - coalesce(year_built, 2000)
+            ELSE coalesce((SELECT median(2026 - year_built) FROM v2 WHERE 2026 - year_built BETWEEN 0 AND 200), 30)
+       END::DOUBLE AS age,
+       coalesce(rooms, 3) AS rooms,
+       CASE upper(coalesce({label('energy_class')}, 'D')) WHEN 'A+' THEN 8 WHEN 'A' THEN 7 WHEN 'B' THEN 6 WHEN 'C' THEN 5
+            WHEN 'D' THEN 4 WHEN 'E' THEN 3 WHEN 'F' THEN 2 WHEN 'G' THEN 1 ELSE 4 END AS energy_score
+FROM valuation_requests""")
+
+
+def request_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Per request, how many training listings share its type and place; ``fallback`` when all counts are below 3."""
+    return vl.request_coverage(valuation_requests(spark, root), _train(spark, root))
+
+
+REQUEST_COVERAGE_SQL = with_ctes(TRAINING_ROWS_SQL, f"""
+SELECT request_id, a AS n_type_place, b AS n_type, c AS n_place, greatest(a, b, c) < 3 AS fallback
+FROM (SELECT r.request_id,
+             (SELECT count(*) FROM trimmed t WHERE t.building_type = {label('r.building_type')} AND t.place = {label('r.place')}) AS a,
+             (SELECT count(*) FROM trimmed t WHERE t.building_type = {label('r.building_type')}) AS b,
+             (SELECT count(*) FROM trimmed t WHERE t.place = {label('r.place')}) AS c
+      FROM valuation_requests r)""")
+
+
 def grade_benchmark_valuations(spark: SparkSession, root: str) -> DataFrame:
     """Grade each request's location benchmark by its gap from the comparables' median."""
     req = valuation_requests(spark, root)

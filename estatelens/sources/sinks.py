@@ -50,12 +50,8 @@ def write_listings_jdbc(rows: DataFrame, url: str, table: str, properties: dict
     props = dict(properties or {})
     typed = rows.select(*[F.col(c).cast(SQL_TYPES[c]).alias(c) if c in SQL_TYPES else F.col(c)
                           for c in SQL_COLUMNS])
-    try:
-        stored = spark.read.jdbc(url, f"(SELECT url FROM {table}) stored", properties=props)
-        fresh = typed.join(stored, "url", "left_anti")
-    except Exception:
-        fresh = typed
-    fresh = fresh.cache()
+    stored = spark.read.jdbc(url, f"(SELECT url FROM {table}) stored", properties=props)
+    fresh = typed.join(stored, "url", "left_anti").cache()
     n = fresh.count()
     if n:
         fresh.write.jdbc(url, table, mode="append", properties=props)

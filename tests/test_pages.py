@@ -104,3 +104,14 @@ def test_page_yield_matches_brute_force(spark):
         running[run] = running.get(run, 0) + k
         expected[page] = (n, k, running[run])
     assert got == expected
+
+
+def test_card_texts_come_through_whole(spark):
+    # Made-up card: quotes of the other kind inside an attribute, character references, a long text, a blank title.
+    card = """<div itemprop="item"><meta itemprop="mainEntityOfPage" content="https://x/{n}/">
+      <a class="url-title-d" {title}><h2>Hiša &lt;{n}&gt;</h2></a><p itemprop="description">{text}</p></div>"""
+    html = card.format(n=1, title="""title="Vila 'Pod lipo' &amp; vrt\"""", text="a" * 5000) + card.format(
+        n=2, title='title=" "', text="b")
+    from estatelens.operators.pages import extract_cards
+    one, two = extract_cards(spark.createDataFrame([(1, html)], "page_id long, html string")).orderBy("pos").collect()
+    assert (one["title"], len(one["description"]), two["title"]) == ("Vila 'Pod lipo' & vrt", 5000, "Hiša <2>")
