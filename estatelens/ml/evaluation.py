@@ -45,7 +45,7 @@ def make_estimator(family: str, params: dict, n_features: int, seed: int = 42):
     if family == "mlp":
         from estatelens.ml.mlp import MLPRegressor
         return MLPRegressor(hidden=params.get("hidden", 24), epochs=params.get("epochs", 30),
-                            lr=params.get("lr", 0.01), batch=params.get("batch", 256), seed=seed)
+                            lr=params.get("lr", 0.05), batch=params.get("batch", 32), seed=seed)
     raise ValueError(f"unknown model family {family}")
 
 
