@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 
 from estatelens.functions.numbers import energy_score, to_number
 from estatelens.operators import features as fe
+from estatelens.operators.ranking import exact_median
 
 PROFILE_FEATURES = {
     "models": ["area_m2", "land_m2", "year_built", "rooms_n", "energy", "type_code", "place_code"],
@@ -90,13 +91,9 @@ class FeatureModel:
                                          / (F.col("_n") + 10.0)).alias(name)))
             tables["place_index"] = (train.filter(F.col("place").isNotNull()).groupBy("place")
                                      .agg((F.median("price") / F.median("area_m2")).alias("place_index")))
-            scalars["place_index_fallback"] = train.agg(
-                F.median(F.try_divide(F.col("price"), F.col("area_m2")))).first()[0]
+            scalars["place_index_fallback"] = exact_median(train, F.try_divide(F.col("price"), F.col("area_m2")))
         else:
-            ratio = F.when(F.col("area_m2") > 0, F.col("price") / F.col("area_m2"))
-            # One pass for every scalar: the medians and, for valuation, the median price per m².
-            extra = [F.median(ratio).alias("_ratio")] if profile == "valuation" else []
-            med = train.agg(*[F.median(F.col(c).cast("double")).alias(c) for c in MEDIAN_COLUMNS], *extra).first()
+            med = train.agg(*[F.median(F.col(c).cast("double")).alias(c) for c in MEDIAN_COLUMNS]).first()
             scalars["medians"] = {c: (med[c] if med[c] is not None else 0.0) for c in MEDIAN_COLUMNS}
             type_cat = train.withColumn("building_type", F.coalesce("building_type", F.lit("")))
             if profile in ("models", "report"):
@@ -106,10 +103,9 @@ class FeatureModel:
                 tables["type_code"] = fe.median_price_codes(train, "building_type").withColumnRenamed("_code", "type_code")
             tables["place_code"] = fe.median_price_codes(train, "place").withColumnRenamed("_code", "place_code")
             if profile == "valuation":
-                ratios = train.filter(F.col("area_m2") > 0).withColumn("_r", F.col("price") / F.col("area_m2"))
-                tables["type_index"] = (ratios.filter(F.col("building_type").isNotNull()).groupBy("building_type")
-                                        .agg(F.median("_r").alias("type_index")))
-                scalars["type_index_fallback"] = med["_ratio"] if med["_ratio"] is not None else 2000.0
+                types, overall = fe.ratio_index(train, "building_type")
+                tables["type_index"] = types.withColumnRenamed("_idx", "type_index")
+                scalars["type_index_fallback"] = overall if overall is not None else 2000.0
         # The learned tables have one row per category: checkpointing them cuts the
         # lineage back to the training rows at a negligible cost.
         tables = {k: v.checkpoint(eager=True) for k, v in tables.items()}
@@ -183,8 +179,6 @@ def _fill_rooms(df: DataFrame, groups: DataFrame, global_median) -> DataFrame:
     return out.withColumn("rooms_n", F.coalesce("rooms_n", "_room_med", F.lit(global_median))).drop("_room_med")
 
 
-
-
 class ProfileFeaturesModel(Model):
     """Fitted pipeline stage: adds a profile's feature columns and ``features`` vector."""
 

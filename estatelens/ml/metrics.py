@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark.ml.evaluation import Evaluator
-from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -31,26 +29,4 @@ def residual_report(scored: DataFrame, bins: int = 18, relative: bool = False,
     if relative:
         e = F.when(F.col(actual) != 0, F.lit(100.0) * e / F.col(actual))
     errors = scored.select(e.alias("error"))
-    return histogram(errors, "error", bins, prefix="error").select("bin", "lo", "hi", "n", "mean_error")
-
-
-class R2Evaluator(Evaluator):
-    """R² with 0 for a constant label, usable by Spark ML's tuning classes."""
-
-    labelCol = Param(Params._dummy(), "labelCol", "label column", typeConverter=TypeConverters.toString)
-    predictionCol = Param(Params._dummy(), "predictionCol", "prediction column", typeConverter=TypeConverters.toString)
-
-    def __init__(self, labelCol: str = "label", predictionCol: str = "prediction"):
-        super().__init__()
-        self._set(labelCol=labelCol, predictionCol=predictionCol)
-
-    def _evaluate(self, dataset: DataFrame) -> float:
-        a, p = F.col(self.getOrDefault(self.labelCol)), F.col(self.getOrDefault(self.predictionCol))
-        row = dataset.agg(F.sum((a - p) * (a - p)).alias("sse"), F.var_pop(a).alias("v"),
-                          F.count(F.lit(1)).alias("n")).first()
-        if not row["n"] or not row["v"]:
-            return 0.0
-        return 1.0 - row["sse"] / (row["v"] * row["n"])
-
-    def isLargerBetter(self) -> bool:
-        return True
+    return histogram(errors, "error", bins, prefix="error", median=False)

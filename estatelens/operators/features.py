@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from estatelens.functions.numbers import to_number
+from estatelens.operators.ranking import exact_median, exact_medians
 
 
 def impute_median(train: DataFrame, df: DataFrame, cols: list[str], fallback: float = 0.0) -> DataFrame:
@@ -88,15 +88,25 @@ def target_encode(train: DataFrame, df: DataFrame, cat: str, out: str, smoothing
     return (df.join(enc, cat, "left").withColumn(out, F.coalesce(F.col("_enc"), g)).drop("_enc"))
 
 
-def place_price_index(train: DataFrame, df: DataFrame, place: str = "place") -> DataFrame:
+def place_price_index(train: DataFrame, df: DataFrame, place: str = "place",
+                      keep_fallback: str | None = None) -> DataFrame:
     """Per place, median price / median area (a ratio of medians); fallback the
-    median of price / area.  Adds ``place_index`` and ``place_feature`` = log1p."""
+    median of price / area.  Adds ``place_index`` and ``place_feature`` = log1p, and
+    the fallback itself as ``keep_fallback`` if that is given."""
     idx = (train.filter(F.col(place).isNotNull()).groupBy(place)
            .agg((F.median("price") / F.median("area_m2")).alias("_idx")))
-    fallback = train.agg(F.median(F.try_divide(F.col("price"), F.col("area_m2")))).scalar()
-    return (df.join(idx, place, "left")
-            .withColumn("place_index", F.coalesce(F.col("_idx"), fallback)).drop("_idx")
-            .withColumn("place_feature", F.log1p("place_index")))
+    fallback = F.lit(exact_median(train, F.try_divide(F.col("price"), F.col("area_m2")))).cast("double")
+    out = (df.join(idx, place, "left")
+           .withColumn("place_index", F.coalesce(F.col("_idx"), fallback)).drop("_idx")
+           .withColumn("place_feature", F.log1p("place_index")))
+    return out.withColumn(keep_fallback, fallback) if keep_fallback else out
+
+
+def ratio_index(train: DataFrame, cat: str) -> tuple[DataFrame, float | None]:
+    """Median price per m² of each category (``cat``, ``_idx``) and of all rows with an area."""
+    found = exact_medians(train, F.when(F.col("area_m2") > 0, F.col("price") / F.col("area_m2")), cat, "_idx")
+    overall = found.filter("overall").first()
+    return found.filter(~F.col("overall") & F.col(cat).isNotNull()).select(cat, "_idx"), overall["_idx"] if overall else None
 
 
 def type_price_index(train: DataFrame, df: DataFrame, cat: str = "building_type",
@@ -104,12 +114,9 @@ def type_price_index(train: DataFrame, df: DataFrame, cat: str = "building_type"
     """Per type, the median of price / area over rows with area > 0 (a median of
     ratios); fallback the median of all ratios, else ``default``.  Adds
     ``type_index`` and ``type_feature`` = log1p."""
-    ratios = train.filter(F.col("area_m2") > 0).withColumn("_r", F.col("price") / F.col("area_m2"))
-    per_type = (ratios.rollup(cat).agg(F.median("_r").alias("_idx"), F.grouping_id().alias("_g")))
-    types = per_type.filter((F.col("_g") == 0) & F.col(cat).isNotNull()).select(cat, "_idx")
-    fallback = F.coalesce(per_type.filter(F.col("_g") == 1).select("_idx").scalar(), F.lit(default))
+    types, overall = ratio_index(train, cat)
     return (df.join(types, cat, "left")
-            .withColumn("type_index", F.coalesce(F.col("_idx"), fallback)).drop("_idx")
+            .withColumn("type_index", F.coalesce(F.col("_idx"), F.lit(default if overall is None else overall))).drop("_idx")
             .withColumn("type_feature", F.log1p("type_index")))
 
 
@@ -134,16 +141,6 @@ def standardize(train: DataFrame, df: DataFrame, cols: list[str], prefix: str =
     return out
 
 
-def rooms_number(df: DataFrame, col: str = "rooms", out: str = "rooms_n") -> DataFrame:
-    return df.withColumn(out, to_number(col))
-
-
 def log_target(df: DataFrame, price: str = "price", out: str = "label") -> DataFrame:
     """The models' target: the natural log of the price."""
     return df.withColumn(out, F.log(price))
-
-
-def price_from_log(df: DataFrame, col: str = "prediction", out: str = "predicted", cap: float | None = None) -> DataFrame:
-    """Back to euros: exp of a log prediction, no bias correction; ``cap`` limits the exponent."""
-    y = F.least(F.col(col), F.lit(cap)) if cap is not None else F.col(col)
-    return df.withColumn(out, F.exp(y))

@@ -104,34 +104,30 @@ def price_trend(market: DataFrame, year_floor: int = 1900) -> DataFrame:
     return market.agg(F.array(area, year).alias("_s")).select(F.inline("_s"))
 
 
-def histogram(df: DataFrame, col: str, bins: int, prefix: str = "price") -> DataFrame:
+def histogram(df: DataFrame, col: str, bins: int, prefix: str = "price", median: bool = True) -> DataFrame:
     """Equal-width bins from min to max, empty bins included; the max falls in the last.
 
     The bounds are one aggregate row; every value is binned with ``floor`` and
     ``least`` (``width_bucket`` would put the maximum in an extra bin), counts
-    are combined map-side and joined to the full bin sequence.
+    are combined map-side and joined to the full bin sequence.  Leave ``median`` out for
+    values that hardly repeat, such as prediction errors.
     """
     v = F.col(col).cast("double")
-    stats = df.agg(F.min(v).alias("lo"), F.max(v).alias("_hi"),
-                   F.avg(v).alias(f"mean_{prefix}"), F.median(v).alias(f"median_{prefix}"))
-    stats = stats.withColumn("hi", F.when(F.col("_hi") == F.col("lo"), F.col("lo") + 1).otherwise(F.col("_hi")))
-    stats = stats.withColumn("w", (F.col("hi") - F.col("lo")) / bins).drop("_hi")
-    bounds = stats.first()
-    lo, w = bounds["lo"], bounds["w"]
+    middle = [F.median(v).alias(f"median_{prefix}")] if median else []
+    stats = df.agg(F.min(v).alias("lo"), F.max(v).alias("hi"), F.avg(v).alias(f"mean_{prefix}"), *middle).first()
+    names = [f"mean_{prefix}", f"median_{prefix}"][:1 + median]
+    lo, hi = stats["lo"], stats["hi"]
     if lo is None:
         return df.sparkSession.createDataFrame(
-            [], f"bin int, lo double, hi double, n bigint, mean_{prefix} double, median_{prefix} double")
+            [], ", ".join(["bin int, lo double, hi double, n bigint", *[f"{c} double" for c in names]]))
+    w = ((lo + 1 if hi == lo else hi) - lo) / bins
     counts = (df.filter(v.isNotNull())
               .select(F.least(F.floor((v - lo) / w), F.lit(bins - 1)).cast("int").alias("bin"))
               .groupBy("bin").agg(F.count(F.lit(1)).alias("n")))
-    frame = stats.filter(F.col("lo").isNotNull()).select(
-        F.explode(F.sequence(F.lit(0), F.lit(bins - 1))).alias("bin"), "lo", "w",
-        f"mean_{prefix}", f"median_{prefix}")
+    frame = df.sparkSession.range(0, bins, 1, 1).select(F.col("id").cast("int").alias("bin"))
     return (frame.join(counts, "bin", "left")
-            .select("bin", (F.col("lo") + F.col("bin") * F.col("w")).alias("lo"),
-                    (F.col("lo") + (F.col("bin") + 1) * F.col("w")).alias("hi"),
-                    F.coalesce("n", F.lit(0)).cast("bigint").alias("n"),
-                    f"mean_{prefix}", f"median_{prefix}"))
+            .select("bin", (F.lit(lo) + F.col("bin") * w).alias("lo"), (F.lit(lo) + (F.col("bin") + 1) * w).alias("hi"),
+                    F.coalesce("n", F.lit(0)).cast("bigint").alias("n"), *[F.lit(stats[c]).alias(c) for c in names]))
 
 
 def category_values(base_labeled: DataFrame) -> DataFrame:

@@ -152,3 +152,37 @@ def running_sum(df: DataFrame, group: str, order: list[str], value: str, name: s
             .join(offsets, ["_part", group])
             .withColumn(name, total)
             .drop("_rid", "_part", "_local", "_offset"))
+
+
+def exact_medians(df: DataFrame, value: Column, by: str | None = None, name: str = "median") -> DataFrame:
+    """Exact median of ``value`` over all rows and, with ``by``, per category, without one task per category.
+
+    ``F.median`` keeps a category's distinct values in one task.  That suits whole
+    prices and years, but ratios hardly ever repeat.  Here equal values are counted
+    first, the counts are added up over ranges of values, and the one or two middle
+    values are picked, so a category may hold any share of the rows.
+
+    Returns ``by`` (null is a category), ``overall`` and ``name``: a row for every
+    category with a value, and one with ``overall`` true if there is any value.
+    """
+    cat = F.col(by) if by else F.lit(None).cast("string")
+    kind = df.select(cat.alias("_by")).schema["_by"].dataType
+    counts = (df.select(cat.alias("_by"), value.cast("double").alias("_value")).filter("_value is not null")
+              .groupBy("_by", "_value").agg(F.count(F.lit(1)).alias("_n")))
+    levels = [F.struct(F.lit(True).alias("overall"), F.lit(None).cast(kind).alias("by"))]
+    if by:
+        levels.append(F.struct(F.lit(False).alias("overall"), F.col("_by").alias("by")))
+    counts = (counts.select(F.explode(F.array(*levels)).alias("_group"), "_value", "_n")
+              .groupBy("_group", "_value").agg(F.sum("_n").alias("_n")))
+    summed = running_sum(counts, "_group", ["_value"], "_n", "_upto")
+    totals = summed.groupBy("_group").agg(F.max("_upto").alias("_all"))
+    middle = (2 * F.col("_upto") >= F.col("_all")) & (2 * (F.col("_upto") - F.col("_n")) <= F.col("_all"))
+    found = (summed.join(totals, "_group").filter(middle).groupBy("_group")
+             .agg(((F.min("_value") + F.max("_value")) / 2).alias(name)))
+    return found.select(*([F.col("_group.by").alias(by)] if by else []), "_group.overall", name)
+
+
+def exact_median(df: DataFrame, value: Column) -> float | None:
+    """Exact median of ``value`` over all rows; None without any value."""
+    row = exact_medians(df, value).first()
+    return row["median"] if row else None

@@ -1,6 +1,9 @@
 """Exact distributed ranks agree with a brute-force sort, whatever the partitioning."""
 
 import random
+import statistics
+
+from pyspark.sql import functions as F
 
 from estatelens.operators import ranking as rk
 
@@ -73,3 +76,20 @@ def test_running_sum_matches_brute_force(spark):
         df = spark.createDataFrame(rows, "g string, o long, v long").repartition(parts)
         got = {(r["g"], r["o"]): r["s"] for r in rk.running_sum(df, "g", ["o"], "v", "s", ranges=5).collect()}
         assert got == expected
+
+
+def test_exact_medians_match_a_sort(spark):
+    rng = random.Random(5)
+    # One category ("hot") holds most rows; null is a category, and "none" has no value at all.
+    rows = [(rng.choice(["hot"] * 6 + ["a", "b", None]), rng.choice([None, rng.random(), 0.5])) for _ in range(401)]
+    rows += [("one", 3.0), ("two", 1.0), ("two", 2.0), ("none", None)]
+    groups = {}
+    for g, v in rows:
+        if v is not None:
+            groups.setdefault((g, False), []).append(v)
+            groups.setdefault((None, True), []).append(v)
+    df = spark.createDataFrame(rows, "g string, v double").repartition(5)
+    got = {(r["g"], r["overall"]): r["median"] for r in rk.exact_medians(df, F.col("v"), "g").collect()}
+    assert got == {k: statistics.median(v) for k, v in groups.items()}
+    assert rk.exact_median(df, F.col("v")) == statistics.median(groups[None, True])
+    assert rk.exact_median(df.filter("v > 9"), F.col("v")) is None
