@@ -3,8 +3,7 @@
 * least squares and ridge (normal equations, ridge α converted per fit),
 * a regression tree (variance reduction, at least 2 rows per side),
 * a random forest of bootstrap trees with ⌊√p⌋ features tried per split,
-* boosted trees with row and column sampling, and boosted trees that stop
-  once a held-out slice of the training rows stops improving,
+* boosted trees with row and column sampling,
 * a one-hidden-layer ReLU network trained by data-parallel SGD (see mlp.py).
 
 Trees bin continuous features; ``maxBins`` is raised so that small integer
@@ -53,17 +52,9 @@ def forest(n_trees: int = 20, max_depth: int = 5, n_features: int = 7, seed: int
                                  bootstrap=True, seed=seed)
 
 
-def boosted(rounds: int = 500, lr: float = 0.05, max_depth: int = 6, seed: int = 42, label: str = "label"):
-    """Boosted trees with 0.8 row and column sampling and at least 3 rows per leaf."""
+def boosted(rounds: int = 500, lr: float = 0.05, max_depth: int = 6, seed: int = 42, label: str = "label",
+            min_rows: int = 3):
+    """Boosted trees with 0.8 row and column sampling and at least ``min_rows`` rows per leaf."""
     return GBTRegressor(featuresCol="features", labelCol=label, maxIter=rounds, stepSize=lr, maxDepth=max_depth,
-                        subsamplingRate=0.8, featureSubsetStrategy="0.8", minInstancesPerNode=3,
+                        subsamplingRate=0.8, featureSubsetStrategy="0.8", minInstancesPerNode=min_rows,
                         maxBins=MAX_BINS, seed=seed)
-
-
-def boosted_early_stop(rounds: int = 500, lr: float = 0.05, max_depth: int = 8, seed: int = 42,
-                       label: str = "label", tol: float = 0.0):
-    """Boosted trees that stop when the held-out slice (``is_valid`` true) stops improving."""
-    return GBTRegressor(featuresCol="features", labelCol=label, maxIter=rounds, stepSize=lr, maxDepth=max_depth,
-                        subsamplingRate=0.8, featureSubsetStrategy="0.8", minInstancesPerNode=10,
-                        maxBins=MAX_BINS, seed=seed,
-                        validationIndicatorCol="is_valid", validationTol=tol)

@@ -10,16 +10,18 @@ combination of a grid.
 
 from __future__ import annotations
 
-import itertools
 import math
+from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from estatelens.ml import estimators as est
 from estatelens.ml.features import PROFILE_FEATURES, FeatureModel
 from estatelens.ml.metrics import regression_metrics
 from estatelens.operators.ranking import assign_folds, split_train_test
+from estatelens.session import stage
 
 # Parameter grids searched per model family.
 GRIDS = {
@@ -39,9 +41,6 @@ def make_estimator(family: str, params: dict, n_features: int, seed: int = 42):
         return est.forest(params.get("n_trees", 20), params.get("max_depth", 5), n_features, seed)
     if family == "boosted":
         return est.boosted(params.get("rounds", 500), params.get("lr", 0.05), params.get("max_depth", 6), seed)
-    if family == "boosted_early_stop":
-        return est.boosted_early_stop(params.get("rounds", 500), params.get("lr", 0.05),
-                                      params.get("max_depth", 8), seed)
     if family == "mlp":
         from estatelens.ml.mlp import MLPRegressor
         return MLPRegressor(hidden=params.get("hidden", 24), epochs=params.get("epochs", 30),
@@ -71,11 +70,45 @@ def release(frames) -> None:
         va.unpersist()
 
 
+def best_round(errors: list[float], patience: int) -> tuple[int, bool]:
+    """Number of rounds with the lowest error before ``patience`` rounds pass without a lower one,
+    and whether they did pass."""
+    best = 0
+    for i, error in enumerate(errors):
+        if error < errors[best]:
+            best = i
+        elif i - best >= patience:
+            return best + 1, True
+    return best + 1, False
+
+
+def fit_early_stop(train_feat: DataFrame, params: dict, seed: int = 42):
+    """Boosted trees up to the best round on held-out training rows (``is_valid``).
+
+    Rounds are fitted until ``patience`` of them bring no gain or ``rounds`` is reached.  The same seed repeats
+    the same first rounds, so a last, shorter fit ends at the best one.
+    """
+    fit, held = train_feat.filter("not is_valid").cache(), train_feat.filter("is_valid").cache()
+    most, patience = params.get("rounds", 500), params.get("patience", 50)
+    def boosted(n: int):
+        return est.boosted(n, params.get("lr", 0.05), params.get("max_depth", 8), seed, min_rows=10).fit(fit)
+
+    rounds, done = min(most, patience + patience // 2), False
+    while not done:
+        model = boosted(rounds)
+        best, stopped = best_round(model.evaluateEachIteration(held, "squared"), patience)
+        done = stopped or rounds == most
+        rounds = min(most, 2 * rounds)
+    model = boosted(best) if best < model.getNumTrees else model
+    fit.unpersist()
+    held.unpersist()
+    return model
+
+
 def fit_family(family: str, params: dict, train_feat: DataFrame, n_features: int, seed: int = 42):
-    data = train_feat
-    if family == "boosted_early_stop" and "is_valid" not in data.columns:
-        data = add_validation_slice(data)
-    return make_estimator(family, params, n_features, seed).fit(data)
+    if family == "boosted_early_stop":
+        return fit_early_stop(add_validation_slice(train_feat), params, seed)
+    return make_estimator(family, params, n_features, seed).fit(train_feat)
 
 
 def r2_of(pred: DataFrame, label: str = "label") -> float:
@@ -103,44 +136,66 @@ def fold_frames(rows: DataFrame, profile: str, k: int = 5, seed: int = 42, raw_t
     return out
 
 
+@dataclass
+class SplitFeatures:
+    """Features of the training and test rows, from encoders fitted on the training ``rows``."""
+
+    fitted: FeatureModel
+    rows: DataFrame
+    train: DataFrame
+    test: DataFrame
+
+
+def split_features(rows: DataFrame, profile: str, frac: float = 0.8, seed: int = 42,
+                   raw_target: bool = False) -> SplitFeatures:
+    """Split, encode and store the rows once, for any number of models."""
+    split = split_train_test(rows, frac, seed)
+    train, test = (split.filter(part).drop("is_train") for part in ("is_train", "not is_train"))
+    fm = FeatureModel.fit(train, profile)
+    return SplitFeatures(fm, train, *[stage(with_label(fm.transform(part), raw_target), name)
+                                      for part, name in ((train, "train"), (test, "test"))])
+
+
+def _fold_scores(family: str, params: dict, frames, n_features: int, seed: int) -> list[float]:
+    return [r2_of(fit_family(family, params, tr, n_features, seed).transform(va)) for _, tr, va in frames]
+
+
 def cross_validate(spark: SparkSession, rows: DataFrame, profile: str, family: str, params: dict,
-                   k: int = 5, seed: int = 42, frames=None) -> DataFrame:
+                   k: int = 5, seed: int = 42) -> DataFrame:
     """R² on log price per fold, with the mean and population deviation across folds."""
-    frames = frames or fold_frames(rows, profile, k, seed)
-    n_feat = len(PROFILE_FEATURES[profile])
-    scores = []
-    for f, tr, va in frames:
-        model = fit_family(family, params, tr, n_feat, seed)
-        scores.append((f, r2_of(model.transform(va))))
+    frames = fold_frames(rows, profile, k, seed)
+    scores = _fold_scores(family, params, frames, len(PROFILE_FEATURES[profile]), seed)
     release(frames)
-    mean = sum(s for _, s in scores) / len(scores) if scores else None
-    sd = math.sqrt(sum((s - mean) ** 2 for _, s in scores) / len(scores)) if scores else None
-    return spark.createDataFrame([(family, f, s, mean, sd) for f, s in scores],
+    mean = sum(scores) / k
+    sd = math.sqrt(sum((s - mean) ** 2 for s in scores) / k)
+    return spark.createDataFrame([(family, f, s, mean, sd) for f, s in enumerate(scores)],
                                  "model string, fold int, r2 double, mean_r2 double, std_r2 double")
 
 
+def score_grid(spark: SparkSession, frames, profile: str, family: str, grid: list[dict], seed: int = 42):
+    """Mean fold score of every combination, and the first best combination."""
+    means = [sum(scores) / len(scores) for scores in
+             (_fold_scores(family, params, frames, len(PROFILE_FEATURES[profile]), seed) for params in grid)]
+    best = means.index(max(means))
+    table = spark.createDataFrame([(family, i, str(sorted(p.items())), m, i == best) for i, (p, m) in enumerate(zip(grid, means))],
+                                  "model string, combo int, params string, mean_cv_r2 double, best boolean")
+    return table, grid[best]
+
+
 def grid_search(spark: SparkSession, rows: DataFrame, profile: str, family: str, grid: list[dict] | None = None,
                 k: int = 5, seed: int = 42):
     """Cross-validated score of every combination; the first best is refitted on all rows.
 
     Returns (scores DataFrame, best params, refitted model, fitted features).
     """
-    grid = grid or GRIDS.get(family, [{}])
     frames = fold_frames(rows, profile, k, seed)
-    n_feat = len(PROFILE_FEATURES[profile])
-    results = []
-    for i, params in enumerate(grid):
-        scores = [r2_of(fit_family(family, params, tr, n_feat, seed).transform(va)) for _, tr, va in frames]
-        results.append((i, str(sorted(params.items())), sum(scores) / len(scores) if scores else None))
+    table, best = score_grid(spark, frames, profile, family, grid or GRIDS.get(family, [{}]), seed)
     release(frames)
-    best_i = max(range(len(results)), key=lambda i: (results[i][2] if results[i][2] is not None else -1e300, -i))
     fm = FeatureModel.fit(rows, profile)
     full = with_label(fm.transform(rows)).cache()
-    model = fit_family(family, grid[best_i], full, n_feat, seed)
+    model = fit_family(family, best, full, len(PROFILE_FEATURES[profile]), seed)
     full.unpersist()
-    table = spark.createDataFrame([(family, i, p, s, i == best_i) for i, p, s in results],
-                                  "model string, combo int, params string, mean_cv_r2 double, best boolean")
-    return table, grid[best_i], model, fm
+    return table, best, model, fm
 
 
 def score_prices(model, feat: DataFrame, cap: float | None = None, raw_target: bool = False) -> DataFrame:
@@ -151,44 +206,28 @@ def score_prices(model, feat: DataFrame, cap: float | None = None, raw_target: b
     return pred.select("seq", F.col("price").alias("actual"), back.alias("predicted"))
 
 
-def train_and_score(spark: SparkSession, rows: DataFrame, profile: str, family: str, params: dict,
-                    frac: float = 0.8, seed: int = 42, cap: float | None = None, raw_target: bool = False):
-    """80/20 split, features fitted on the training part, test metrics in euros.
+def train_and_score(spark: SparkSession, data: SplitFeatures, profile: str, family: str, params: dict,
+                    seed: int = 42, cap: float | None = None, raw_target: bool = False):
+    """Fit on the training part; returns (test metrics in euros, model)."""
+    model = fit_family(family, params, data.train, len(PROFILE_FEATURES[profile]), seed)
+    metrics = regression_metrics(score_prices(model, data.test, cap, raw_target))
+    return small(metrics.select(F.lit(family).alias("model"), F.lit(str(sorted(params.items()))).alias("params"), "*")), model
 
-    Returns (metrics DataFrame, model, feature model, scored test rows).
+
+def compare_models(spark: SparkSession, data: SplitFeatures, frames, profile: str, families: dict[str, dict],
+                   seed: int = 42, cap: float | None = None, raw_target: bool = False) -> DataFrame:
+    """Test metrics and mean fold score of each family, ranked by test R²; the highest wins.
+
+    ``data`` and ``frames`` (folds of its training rows) are made once and shared by all families.
     """
-    split = split_train_test(rows, frac, seed)
-    train, test = split.filter("is_train"), split.filter(~F.col("is_train"))
-    fm = FeatureModel.fit(train, profile)
-    tr = with_label(fm.transform(train), raw_target).cache()
-    model = fit_family(family, params, tr, len(PROFILE_FEATURES[profile]), seed)
-    tr.unpersist()
-    scored = score_prices(model, with_label(fm.transform(test), raw_target), cap, raw_target)
-    metrics = regression_metrics(scored).select(F.lit(family).alias("model"), F.lit(str(sorted(params.items()))).alias("params"),
-                                                "*")
-    return small(metrics), model, fm, scored
-
-
-def compare_models(spark: SparkSession, rows: DataFrame, profile: str, families: dict[str, dict],
-                   k: int = 5, seed: int = 42, cap: float | None = None, raw_target: bool = False) -> DataFrame:
-    """Test metrics and CV R² of each family, ranked by test R²; the highest wins."""
-    split = split_train_test(rows, 0.8, seed)
-    train = split.filter("is_train")
-    frames = fold_frames(train, profile, k, seed, raw_target)
     parts = []
     for family, params in families.items():
-        metrics, _, _, _ = train_and_score(spark, rows, profile, family, params, 0.8, seed, cap, raw_target)
-        n_feat = len(PROFILE_FEATURES[profile])
-        cv = [r2_of(fit_family(family, params, tr, n_feat, seed).transform(va)) for _, tr, va in frames]
-        cv_mean = sum(cv) / len(cv) if cv else None
-        parts.append(metrics.withColumn("cv_r2", F.lit(cv_mean).cast("double")))
-    release(frames)
-    table = parts[0]
-    for p in parts[1:]:
-        table = table.unionByName(p)
-    from pyspark.sql import Window
-    order = Window.partitionBy(F.lit(1)).orderBy(F.desc("r2"), "model")
-    return table.withColumn("rank", F.row_number().over(order)).withColumn("winner", F.col("rank") == 1)
+        metrics, _ = train_and_score(spark, data, profile, family, params, seed, cap, raw_target)
+        cv = _fold_scores(family, params, frames, len(PROFILE_FEATURES[profile]), seed)
+        parts.append(metrics.withColumn("cv_r2", F.lit(sum(cv) / len(cv))))
+    order = Window.partitionBy(F.lit(1)).orderBy(F.desc("r2"), "model")  # one row per family
+    return (reduce(DataFrame.unionByName, parts).withColumn("rank", F.row_number().over(order))
+            .withColumn("winner", F.col("rank") == 1))
 
 
 def feature_importance(spark: SparkSession, model, features: list[str]) -> DataFrame:
@@ -197,8 +236,3 @@ def feature_importance(spark: SparkSession, model, features: list[str]) -> DataF
     rows = sorted(zip(features, (float(x) for x in imp)), key=lambda r: -r[1])
     return spark.createDataFrame([(f, v, i + 1) for i, (f, v) in enumerate(rows)],
                                  "feature string, importance double, rank int")
-
-
-def grid_values(grid: dict[str, list]) -> list[dict]:
-    keys = list(grid)
-    return [dict(zip(keys, vals)) for vals in itertools.product(*[grid[k] for k in keys])]

@@ -27,12 +27,6 @@ def new_listings(batch: DataFrame, master: DataFrame) -> DataFrame:
     return keyed.join(url_keys(master), "_key", "left_anti").drop("_key")
 
 
-def skipped_listings(batch: DataFrame, master: DataFrame) -> DataFrame:
-    """Batch rows whose trimmed URL is already stored."""
-    keyed = batch.withColumn("_key", trimmed_url("url"))
-    return keyed.join(url_keys(master), "_key", "left_semi").drop("_key")
-
-
 def first_per_url(rows: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """The row with the smallest ``seq`` per trimmed, non-blank URL; columns unchanged."""
     cols = [c for c in (columns or rows.columns) if c != "seq"]
@@ -74,14 +68,6 @@ def merge_runs(adverts: DataFrame, base: DataFrame) -> DataFrame:
             .select("run_id", "rows_in", F.coalesce("kept", F.lit(0)).cast("bigint").alias("kept")))
 
 
-def union_runs(*runs: DataFrame) -> DataFrame:
-    """Union of several runs or segments, matching columns by name."""
-    out = runs[0]
-    for r in runs[1:]:
-        out = out.unionByName(r, allowMissingColumns=True)
-    return out
-
-
 def dedupe_page_log(page_log: DataFrame) -> DataFrame:
     """One line per (run, segment, page): a failed line wins, then the fewest cards."""
     seg = ["run_id", "deal", "region", "category", "page_no"]

@@ -125,12 +125,6 @@ def training_rows(adverts: DataFrame, columns: list[str] | None = None,
     return trim_by_rank(model_rows(adverts, columns), "price", 0.05, min_rows=min_rows)
 
 
-def price_quantile_bounds(df: DataFrame, lo: float = 0.02, hi: float = 0.98) -> DataFrame:
-    """One-row frame with linearly interpolated price quantiles ``q_lo`` and ``q_hi``."""
-    return df.agg(F.percentile("price", F.array(F.lit(lo), F.lit(hi))).alias("_q")).select(
-        F.col("_q")[0].alias("q_lo"), F.col("_q")[1].alias("q_hi"))
-
-
 def trim_by_quantile(df: DataFrame, lo: float = 0.02, hi: float = 0.98) -> DataFrame:
     """Keep rows with q(lo) <= price <= q(hi); ties are never split."""
     q = df.agg(F.percentile("price", F.array(F.lit(lo), F.lit(hi))).alias("_q"))

@@ -1,16 +1,21 @@
 """Model checks against NumPy, finite differences and additivity, on generated rows."""
 
+import itertools
+import os
+
 import numpy as np
-import pytest
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import functions as F
 
 from estatelens.ml import estimators as est
+from estatelens.ml import evaluation as ev
 from estatelens.ml import linear as ln
 from estatelens.ml.explain import node_tables, shapley_batch
 from estatelens.ml.metrics import regression_metrics
 from estatelens.ml.mlp import MLPRegressor, _pack, _unpack, gradients
 from estatelens.operators.forest_valuation import per_tree_predictions
+from estatelens.plans import ml_queries as mlq
+from estatelens.plans import valuation_jobs as vj
 
 
 def _data(spark, n=300, seed=1):
@@ -122,3 +127,69 @@ def test_library_is_shipped_once(spark):
     names = zipfile.ZipFile(archive).namelist()
     assert "estatelens/__init__.py" in names and "estatelens/ml/mlp.py" in names
     assert spark.sparkContext._estatelens_shipped
+
+
+def test_shapley_values_match_all_subsets(spark):
+    """Leaf by leaf products give what averaging over all subsets of features gives."""
+    df, x, _ = _data(spark, 200)
+    feats = VectorAssembler(inputCols=["a", "b", "c"], outputCol="features").transform(df)
+    trees = node_tables(spark, est.forest(3, 4, 3, seed=7).fit(feats))
+    x = x[:12]
+
+    def expected(tree, row, known, node=0):
+        left, right = tree["left"][node], tree["right"][node]
+        if left < 0:
+            return tree["value"][node]
+        if tree["feature"][node] in known:
+            return expected(tree, row, known, left if row[tree["feature"][node]] <= tree["thr"][node] else right)
+        n = tree["cover"][left], tree["cover"][right]
+        return (n[0] * expected(tree, row, known, left) + n[1] * expected(tree, row, known, right)) / sum(n)
+
+    want = np.zeros((len(x), 3))
+    for r, row in enumerate(x):
+        for order in itertools.permutations(range(3)):
+            for k, f in enumerate(order):
+                gain = [sum(t["weight"] * expected(t, row, set(order[:n])) for t in trees) for n in (k, k + 1)]
+                want[r, f] += (gain[1] - gain[0]) / 6
+    assert np.allclose(shapley_batch(trees, x)[0], want, atol=1e-9)
+
+
+def test_early_stop_waits_for_its_patience(spark):
+    assert ev.best_round([5, 4, 4.5, 4.2, 3, 3.5, 3.5, 1], 3) == (8, False)
+    assert ev.best_round([5, 4, 4.5, 4.2, 3, 3.5, 3.5, 1], 2) == (2, True)
+    df, _, y = _data(spark, 300)
+    feats = VectorAssembler(inputCols=["a", "b", "c"], outputCol="features").transform(df)
+    model = ev.fit_family("boosted_early_stop", {"rounds": 12, "lr": 0.5, "max_depth": 3, "patience": 2}, feats, 3)
+    assert 1 < model.getNumTrees <= 12
+    assert ev.r2_of(model.transform(feats)) > 0.5
+
+
+def test_model_selection(spark):
+    """Folds, grids and comparisons share one split; the best scores win."""
+    root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    rows = mlq.model_rows_of(spark, root, "models")
+    data = ev.split_features(rows, "models")
+    n, n_train = rows.count(), data.train.count()
+    assert (n_train, data.test.count()) == (int(n * 0.8), n - int(n * 0.8))
+    frames = ev.fold_frames(data.rows, "models", 3)
+    assert [va.count() for _, _, va in frames] == [n_train // 3, n_train // 3, n_train - 2 * (n_train // 3)]
+    assert all(tr.count() + va.count() == n_train for _, tr, va in frames)
+    table, best = ev.score_grid(spark, frames, "models", "tree", [{"max_depth": 1}, {"max_depth": 4}])
+    scores = {r["combo"]: r["mean_cv_r2"] for r in table.collect()}
+    assert best == [{"max_depth": 1}, {"max_depth": 4}][scores[1] > scores[0]]
+    ranked = ev.compare_models(spark, data, frames, "models", {"ols": {}, "tree": {"max_depth": 4}}).orderBy("rank").collect()
+    assert [r["winner"] for r in ranked] == [True, False] and ranked[0]["r2"] >= ranked[1]["r2"]
+    assert {r["model"]: r["cv_r2"] for r in ranked}["tree"] == scores[1]
+    ev.release(frames)
+
+
+def test_saved_forest_is_reused_until_the_rows_change(spark, tmp_path):
+    source = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    first = vj.train_or_reuse_model(spark, source).first()
+    assert first["reused_second"] and first["n_trees"] == 60 and 0 < first["training_r2"] <= 1
+    fewer = spark.read.parquet(f"{source}/adverts.parquet").filter("seq % 7 != 0")
+    fewer.write.parquet(f"{tmp_path}/adverts.parquet")
+    changed = vj.train_or_reuse_model(spark, str(tmp_path)).first()
+    assert not changed["reused_first"] and changed["fingerprint"] != first["fingerprint"]
+    valued = vj.value_with_forest(spark, source).collect()
+    assert valued and all(r["band_low"] <= r["estimate"] <= r["band_high"] for r in valued)
