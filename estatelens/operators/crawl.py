@@ -11,7 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from estatelens.functions.text import trimmed_url
+from estatelens.functions.numbers import ENERGY_SCORES, to_number
+from estatelens.functions.text import clean_label, trimmed_url
+from estatelens.operators.pages import is_blocked, page_count, segment_path
 from estatelens.operators.ranking import running_sum
 
 
@@ -125,3 +127,57 @@ def page_yield(cards: DataFrame, master: DataFrame, pages: DataFrame | None = No
                     .join(per_page.drop("_page_order"), ["run_id", "page_id"], "left").fillna(0, ["cards", "new_cards"]))
     return (running_sum(per_page, "run_id", ["_page_order", "page_id"], "new_cards", "new_in_run")
             .select("run_id", "page_id", "cards", "new_cards", "new_in_run"))
+
+
+def field_quality(adverts: DataFrame) -> DataFrame:
+    """Per run and attribute: rows, rows without a value, rows with one that the loaders reject.
+
+    Each row is reduced to one small state per attribute before replayed copies are dropped.
+    """
+    number = lambda c: F.when(~F.isnan(c), F.col(c).cast("double"))
+    energy = clean_label("energy_class")
+    fields = {
+        "price": (number("price"), (F.col("price") > 5_000) & (F.col("price") < 5_000_000)),
+        "area_m2": (number("area_m2"), (F.col("area_m2") > 0) & (F.col("area_m2") < 5_000)),
+        "land_m2": (number("land_m2"), F.col("land_m2") >= 0),
+        "year_built": (F.col("year_built"), (F.col("year_built") > 1900) & (F.col("year_built") <= 2028)),
+        "rooms": (clean_label("rooms"), to_number("rooms").isNotNull()),
+        "energy_class": (energy, F.upper(energy).isin(*ENERGY_SCORES)),
+        "building_type": (clean_label("building_type"), F.lit(True)),
+        "place": (F.coalesce(clean_label("municipality"), clean_label("location")), F.lit(True)),
+    }
+    state = [F.when(value.isNull(), "missing").when(~fits, "rejected").alias(name) for name, (value, fits) in fields.items()]
+    rows = adverts.select("seq", "run_id", *state).dropDuplicates(["seq"])
+    counts = rows.groupBy("run_id").agg(F.count(F.lit(1)).alias("n"), *[
+        F.struct(F.lit(name).alias("field"), F.count_if(F.col(name).eqNullSafe("missing")).alias("missing"),
+                 F.count_if(F.col(name).eqNullSafe("rejected")).alias("rejected")).alias(name) for name in fields])
+    return (counts.select("run_id", "n", F.explode(F.array(*fields)).alias("_f"))
+            .select("run_id", "_f.field", "n", "_f.missing", "_f.rejected",
+                    ((F.col("n") - F.col("_f.missing") - F.col("_f.rejected")) / F.col("n")).alias("usable_share")))
+
+
+def pages_to_refetch(page_log: DataFrame, pages: DataFrame) -> DataFrame:
+    """Result pages that the newest crawl of each segment lacks, why, and where to fetch them.
+
+    A crawl should hold the pages from 1 to the largest number that it logged or that
+    its stored pages advertise.  Bot-check pages do not count as stored.
+    """
+    seg = ["deal", "region", "category"]
+    logged = page_log.groupBy(*seg, "run_id").agg(F.max("logged_at").alias("_at"), F.max("page_no").alias("_logged"))
+    newest = (logged.groupBy(*seg).agg(F.max(F.struct("_at", "run_id", "_logged")).alias("_r"))
+              .select(*seg, "_r.run_id", "_r._logged"))
+    stored = (pages.select(*seg, "run_id", "page_no", is_blocked(F.col("html")).alias("_blocked"),
+                           page_count(F.col("html")).alias("_pages"))
+              .groupBy(*seg, "run_id", "page_no")
+              .agg(F.min("_blocked").alias("_blocked"), F.max(F.when(~F.col("_blocked"), F.col("_pages"))).alias("_pages")))
+    stored = stored.join(newest.select(*seg, "run_id"), [*seg, "run_id"], "left_semi")
+    most = stored.groupBy(*seg).agg(F.max("_pages").alias("_pages"))
+    wanted = (newest.join(most, seg, "left")
+              .select(*seg, "run_id", F.explode(F.sequence(F.lit(1), F.greatest("_logged", "_pages"))).alias("page_no")))
+    failed = page_log.filter("failed").select(*seg, "run_id", "page_no").distinct().withColumn("_failed", F.lit(True))
+    page = [*seg, "run_id", "page_no"]
+    return (wanted.join(stored.select(*page, "_blocked"), page, "left").filter("_blocked is null or _blocked")
+            .join(failed, page, "left")
+            .select(*seg, "page_no", "run_id",
+                    F.when(F.col("_blocked"), "blocked").when(F.col("_failed"), "failed").otherwise("missing").alias("reason"),
+                    segment_path(F.col("deal"), F.col("region"), F.col("category"), F.col("page_no")).alias("path")))

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from estatelens.functions.numbers import parse_area_text, parse_price_text, parse_year_text
-from estatelens.functions.text import trim_ws
+from estatelens.functions.text import canonical_url, clean_label, trim_ws
 
 # Substrings that pick a field from a normalised key, as (field, all of, any of, none of).
 KEY_RULES = [
@@ -95,3 +95,28 @@ def pivot_attributes(pairs: DataFrame, as_of_year: int = 2026) -> DataFrame:
         trim_ws("rooms").alias("rooms"),
         parse_year_text("year_built", as_of_year).alias("year_built"),
         F.substring(trim_ws("energy_class"), 1, 10).alias("energy_class"))
+
+
+FILLED_FIELDS = {"municipality": "string", "building_type": "string", "area_m2": "double", "land_m2": "double",
+                 "year_built": "int", "rooms": "string", "energy_class": "string"}
+
+
+def fill_gaps(base: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Fill missing attributes of stored adverts from their detail pages; present values stay as they are.
+
+    ``base`` has one row per advert with its canonical ``url``.  A gap takes the value
+    of the smallest ``detail_id`` that has one.  Of an energy class only a leading
+    A+ or A to G counts.  ``filled`` is the number of gaps filled.
+    """
+    owner = pairs.groupBy("detail_id").agg(canonical_url(F.min_by("url", "pos")).alias("url"))
+    known = (pivot_attributes(pairs).withColumn("energy_class", F.upper(F.regexp_extract(
+        "energy_class", r"(?U)^(A\+|a\+|[A-Ga-g])(?=\s|$)", 1))))
+    found = [clean_label(c) if kind == "string" else F.col(c) for c, kind in FILLED_FIELDS.items()]
+    known = (known.select("detail_id", *[v.alias(c) for v, c in zip(found, FILLED_FIELDS)]).join(owner, "detail_id")
+             .groupBy("url").agg(*[F.min_by(c, F.when(F.col(c).isNotNull(), F.col("detail_id"))).alias(f"_{c}")
+                                   for c in FILLED_FIELDS]))
+    gap = {c: (clean_label(c) if kind == "string" else F.col(c)).isNull() for c, kind in FILLED_FIELDS.items()}
+    filled = sum((F.when(gap[c] & F.col(f"_{c}").isNotNull(), 1).otherwise(0) for c in FILLED_FIELDS), F.lit(0))
+    return base.join(known, "url", "left").select(
+        "seq", *[F.when(gap[c], F.col(f"_{c}")).otherwise(F.col(c)).cast(kind).alias(c) for c, kind in FILLED_FIELDS.items()],
+        filled.cast("int").alias("filled"))

@@ -11,9 +11,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from estatelens.functions.text import canonical_url
+from estatelens.functions.text import canonical_url, clean_label
 from estatelens.operators.crawl import usable_pages
 from estatelens.operators.pages import DEALS
+from estatelens.operators.ranking import exact_medians
+from estatelens.session import stage
 
 
 def monthly_price_per_m2(rows: DataFrame) -> DataFrame:
@@ -105,3 +107,84 @@ def days_on_market(lifetimes: DataFrame, latest_run) -> DataFrame:
                  F.median("days_listed").alias("median_days"),
                  F.round(F.avg("days_listed"), 2).alias("mean_days"),
                  F.count_if(F.col("last_run") == latest_run).alias("seen_in_latest_run")))
+
+
+def price_moves(adverts: DataFrame) -> DataFrame:
+    """How prices of adverts seen again compare with the price first stored for them.
+
+    Per region, category and run: adverts seen again, those with two usable prices,
+    the shares of these that fell and rose, and the median change in percent.
+    """
+    rows = (adverts.select(canonical_url("url").alias("url"), "seq", "run_id", "region", "category", "price")
+            .filter("url is not null"))
+    per_run = rows.groupBy("url", "run_id").agg(F.min(F.struct("seq", "price")).alias("_f"),
+                                                F.max(F.struct("seq", "region", "category", "price")).alias("_l"))
+    first = per_run.groupBy("url").agg(F.min(F.struct("_f.seq", "run_id", "_f.price")).alias("_first"))
+    usable = lambda p: (p > 0) & (p < float("inf"))
+    old, new = F.col("_first.price"), F.col("_l.price")
+    again = (per_run.join(first, "url").filter(F.col("run_id") != F.col("_first.run_id"))
+             .select(F.struct("_l.region", "_l.category", "run_id").alias("segment"),
+                     F.when(usable(old) & usable(new), F.lit(100.0) * (new - old) / old).alias("change")))
+    counts = again.groupBy("segment").agg(
+        F.count(F.lit(1)).alias("seen_again"), F.count("change").alias("compared"),
+        F.count_if(F.col("change") < 0).alias("_fell"), F.count_if(F.col("change") > 0).alias("_rose"))
+    middle = exact_medians(again, F.col("change"), "segment").filter("not overall").drop("overall")
+    return counts.join(middle, "segment", "left").select(
+        "segment.*", "seen_again", "compared", F.try_divide("_fell", "compared").alias("fell_share"),
+        F.try_divide("_rose", "compared").alias("rose_share"), F.col("median").alias("median_change_pct"))
+
+
+def rental_yield(base: DataFrame) -> DataFrame:
+    """A year's median rent per m² as a percentage of the median sale price per m², per region and category.
+
+    ``base`` has one row per advert.  Segments without a usable sale or without a usable rent are left out.
+    """
+    low = F.when(F.col("deal") == "sale", 5_000).when(F.col("deal") == "rent", 0)
+    rows = (base.filter((F.col("area_m2") > 0) & (F.col("area_m2") < 5_000) & (F.col("price") > low)
+                        & (F.col("price") < 5_000_000))
+            .select(F.struct("region", "category", "deal").alias("kind"), (F.col("price") / F.col("area_m2")).alias("ppm")))
+    kinds = (rows.groupBy("kind").agg(F.count(F.lit(1)).alias("n"))
+             .join(exact_medians(rows, F.col("ppm"), "kind").filter("not overall"), "kind"))
+    of = lambda deal, c: F.max(F.when(F.col("kind.deal") == deal, F.col(c)))
+    return (kinds.groupBy("kind.region", "kind.category")
+            .agg(of("sale", "n").alias("n_sale"), of("rent", "n").alias("n_rent"),
+                 of("sale", "median").alias("sale_ppm"), of("rent", "median").alias("rent_ppm"))
+            .filter("n_sale is not null and n_rent is not null")
+            .withColumn("yield_pct", F.lit(1200.0) * F.col("rent_ppm") / F.col("sale_ppm")))
+
+
+def underpriced(adverts: DataFrame, gap_pct: float = -20.0, min_n: int = 3) -> DataFrame:
+    """Sale adverts whose latest price per m² lies at least 20 % below the median of comparable ones.
+
+    Comparable are the current sale adverts of the same category, type and place, else of
+    the same category and type, else of the category: the first group with ``min_n`` of them.
+    """
+    wanted = ["deal", "category", "building_type", "municipality", "location", "price", "area_m2"]
+    latest = (adverts.select(canonical_url("url").alias("url"), F.struct("seq", *wanted).alias("_r"))
+              .filter("url is not null").groupBy("url").agg(F.max("_r").alias("_r")).select("url", "_r.*"))
+    rows = (latest.filter((F.col("deal") == "sale") & (F.col("price") > 5_000) & (F.col("price") < 5_000_000)
+                          & (F.col("area_m2") > 0) & (F.col("area_m2") < 5_000))
+            .select("seq", "url", "price", (F.col("price") / F.col("area_m2")).alias("ppm"), "category",
+                    clean_label("building_type").alias("building_type"),
+                    F.coalesce(clean_label("municipality"), clean_label("location")).alias("place")))
+    rows = stage(rows, "current-sales")
+    none = F.lit(None).cast("string")
+    group = lambda tier, kind, place: F.struct(F.lit(tier).alias("tier"), F.col("category").alias("category"),
+                                               kind.alias("building_type"), place.alias("place"))
+    kind, place = F.col("building_type"), F.col("place")
+    tiers = {"type_place": F.when(kind.isNotNull() & place.isNotNull(), group("type_place", kind, place)),
+             "type": F.when(kind.isNotNull(), group("type", kind, none)), "category": group("category", none, none)}
+    members = rows.select("ppm", F.explode(F.array(*tiers.values())).alias("tier")).filter("tier is not null")
+    sizes = members.groupBy("tier").agg(F.count(F.lit(1)).alias("n")).filter(
+        (F.col("n") >= min_n) | (F.col("tier.tier") == "category"))
+    stats = stage(sizes.join(exact_medians(members, F.col("ppm"), "tier").filter("not overall"), "tier")
+                  .select("tier", F.struct("tier.tier", "n", "median").alias("found")), "tier-medians")
+    for name, key in tiers.items():
+        own = stats.filter(F.col("tier.tier") == name).select(F.col("tier").alias("_key"), F.col("found").alias(f"_{name}"))
+        rows = rows.withColumn("_own", key).join(own, F.col("_own") == F.col("_key"), "left").drop("_own", "_key")
+    best = F.coalesce(*[F.col(f"_{name}") for name in tiers])
+    return (rows.withColumn("_b", best)
+            .select("seq", "url", "price", "ppm", F.col("_b.tier").alias("tier"), F.col("_b.n").alias("comp_n"),
+                    F.col("_b.median").alias("comp_ppm"))
+            .withColumn("gap_pct", F.lit(100.0) * (F.col("ppm") - F.col("comp_ppm")) / F.col("comp_ppm"))
+            .filter(F.col("gap_pct") <= gap_pct))

@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 
 from estatelens.operators import crawl as cr
 from estatelens.operators.listings import ADVERT_COLUMNS, distinct_rows, first_seen
-from estatelens.plans.sql_common import BASE_ROWS_SQL, utrim, with_ctes
+from estatelens.plans.page_queries import _BLOCKED, _N_PAGES
+from estatelens.plans.sql_common import BASE_ROWS_SQL, label, utrim, with_ctes
 from estatelens.session import scratch_path
 from estatelens.sources.sinks import append_listings, read_master_run
-from estatelens.sources.tables import adverts, page_log
+from estatelens.sources.tables import adverts, page_log, result_pages
 
 BATCH_START = "2026-01-01 00:00:00"
 _DISTINCT = "d AS (SELECT DISTINCT ON (seq) * FROM adverts)"
@@ -130,3 +131,50 @@ SELECT l.run_id, l.deal, l.region, l.category, l.page_no, l.n_cards
 FROM l JOIN s USING (run_id, deal, region, category)
 WHERE s.p1 = 0 AND NOT l.failed AND (s.stop IS NULL OR l.page_no < s.stop)
 """
+
+
+def field_quality_by_run(spark: SparkSession, root: str) -> DataFrame:
+    """Per run and attribute, how many adverts lack a value or hold one that the loaders reject."""
+    return cr.field_quality(adverts(spark, root))
+
+
+_ROOMS_TEXT = f"replace({utrim('rooms')}, ',', '.')"
+_FIELD_RULES = {
+    "price": ("price IS NULL OR isnan(price)", "price > 5000 AND price < 5000000"),
+    "area_m2": ("area_m2 IS NULL OR isnan(area_m2)", "area_m2 > 0 AND area_m2 < 5000"),
+    "land_m2": ("land_m2 IS NULL OR isnan(land_m2)", "land_m2 >= 0"),
+    "year_built": ("year_built IS NULL", "year_built > 1900 AND year_built <= 2028"),
+    "rooms": (f"{label('rooms')} IS NULL", f"regexp_matches({_ROOMS_TEXT}, '^[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?$') "
+              f"AND isfinite(coalesce(TRY_CAST({_ROOMS_TEXT} AS DOUBLE), 'inf'::DOUBLE))"),
+    "energy_class": (f"{label('energy_class')} IS NULL", f"upper({utrim('energy_class')}) IN ('A+', 'A', 'B', 'C', 'D', 'E', 'F', 'G')"),
+    "building_type": (f"{label('building_type')} IS NULL", "true"),
+    "place": (f"coalesce({label('municipality')}, {label('location')}) IS NULL", "true"),
+}
+FIELD_QUALITY_BY_RUN_SQL = f"WITH {_DISTINCT}" + " UNION ALL ".join(f"""
+SELECT run_id, '{field}' AS field, count(*) AS n, count(*) FILTER (WHERE {gap}) AS missing,
+       count(*) FILTER (WHERE NOT ({gap}) AND NOT ({fits})) AS rejected,
+       count(*) FILTER (WHERE NOT ({gap}) AND ({fits})) / count(*) AS usable_share FROM d GROUP BY run_id"""
+    for field, (gap, fits) in _FIELD_RULES.items())
+
+
+def pages_to_refetch(spark: SparkSession, root: str) -> DataFrame:
+    """Pages that the newest crawl of each segment missed, failed to fetch or stored only as a bot check."""
+    return cr.pages_to_refetch(page_log(spark, root), result_pages(spark, root))
+
+
+PAGES_TO_REFETCH_SQL = f"""
+WITH newest AS (SELECT deal, region, category, run_id FROM page_log GROUP BY deal, region, category, run_id
+                QUALIFY row_number() OVER (PARTITION BY deal, region, category ORDER BY max(logged_at) DESC, run_id DESC) = 1),
+p AS (SELECT deal, region, category, run_id, page_no, {_BLOCKED} AS blocked, {_N_PAGES} AS n
+      FROM result_pages SEMI JOIN newest USING (deal, region, category, run_id)),
+g AS (SELECT * FROM page_log SEMI JOIN newest USING (deal, region, category, run_id)),
+n AS (SELECT deal, region, category, run_id, max(n) AS n FROM (
+        SELECT deal, region, category, run_id, page_no AS n FROM g
+        UNION ALL SELECT deal, region, category, run_id, n FROM p WHERE NOT blocked) GROUP BY ALL),
+w AS (SELECT deal, region, category, run_id, CAST(unnest(range(1, n + 1)) AS INTEGER) AS page_no FROM n)
+SELECT deal, region, category, page_no, run_id,
+       CASE WHEN EXISTS (FROM p WHERE (p.deal, p.region, p.category, p.page_no) = (w.deal, w.region, w.category, w.page_no)) THEN 'blocked'
+            WHEN EXISTS (FROM g WHERE failed AND (g.deal, g.region, g.category, g.page_no) = (w.deal, w.region, w.category, w.page_no)) THEN 'failed'
+            ELSE 'missing' END AS reason,
+       '/oglasi-' || deal || '/' || region || '/' || category || '/' || CASE WHEN page_no > 1 THEN page_no || '/' ELSE '' END AS path
+FROM w ANTI JOIN (SELECT * FROM p WHERE NOT blocked) USING (deal, region, category, page_no)"""

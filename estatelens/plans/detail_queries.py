@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from estatelens.operators import details as dt
+from estatelens.operators.listings import first_seen
 from estatelens.plans.sql_common import utrim
-from estatelens.sources.tables import detail_fields
+from estatelens.sources.tables import adverts, detail_fields
 
 _KEY = utrim("replace(lower(key), ':', '')")
 _V = utrim("value")
@@ -54,3 +55,8 @@ SELECT detail_id, pos, CASE WHEN y <= 2028 THEN y END AS year_built FROM r"""
 def pivot_attributes(spark: SparkSession, root: str) -> DataFrame:
     """One row of typed listing fields per detail page."""
     return dt.pivot_attributes(detail_fields(spark, root), 2026)
+
+
+def fill_gaps_from_details(spark: SparkSession, root: str) -> DataFrame:
+    """Stored adverts with missing attributes filled from their detail pages."""
+    return dt.fill_gaps(first_seen(adverts(spark, root), ["seq", *dt.FILLED_FIELDS]), detail_fields(spark, root))

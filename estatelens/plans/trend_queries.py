@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from estatelens.operators import trends as tr
 from estatelens.operators.listings import first_seen, market_price_per_m2, market_rows
 from estatelens.plans.crawl_queries import USABLE_PAGES_SQL
-from estatelens.plans.sql_common import BASE_ROWS_SQL, canon_url, with_ctes
+from estatelens.plans.sql_common import BASE_ROWS_SQL, canon_url, label, with_ctes
 from estatelens.sources.tables import adverts, category_codes, page_log, region_codes
 
 
@@ -105,3 +105,58 @@ SELECT region, category, count(*) AS adverts, median(days_listed) AS median_days
        count(*) FILTER (WHERE last_run = (SELECT max(run_id) FROM adverts)) AS seen_in_latest_run
 FROM per GROUP BY region, category
 """
+
+
+def price_moves_by_segment(spark: SparkSession, root: str) -> DataFrame:
+    """Per region, category and run: how the prices of adverts seen again moved since they were first stored."""
+    return tr.price_moves(adverts(spark, root))
+
+
+PRICE_MOVES_BY_SEGMENT_SQL = f"""
+WITH s AS (SELECT DISTINCT {canon_url('url')} AS url, seq, run_id, region, category, price FROM adverts),
+f AS (SELECT url, arg_min(run_id, seq) AS run, arg_min_null(price, seq) AS price FROM s WHERE url IS NOT NULL GROUP BY url),
+l AS (SELECT s.*, f.price AS first_price FROM s JOIN f USING (url) WHERE s.run_id <> f.run
+      QUALIFY row_number() OVER (PARTITION BY url, run_id ORDER BY seq DESC) = 1),
+c AS (SELECT *, CASE WHEN isfinite(price) AND price > 0 AND isfinite(first_price) AND first_price > 0
+                     THEN 100 * (price - first_price) / first_price END AS change FROM l)
+SELECT region, category, run_id, count(*) AS seen_again, count(change) AS compared,
+       count(*) FILTER (WHERE change < 0) / nullif(count(change), 0) AS fell_share,
+       count(*) FILTER (WHERE change > 0) / nullif(count(change), 0) AS rose_share, median(change) AS median_change_pct
+FROM c GROUP BY region, category, run_id"""
+
+
+def rental_yield(spark: SparkSession, root: str) -> DataFrame:
+    """Gross rental yield per region and category, from the medians of rent and sale price per m²."""
+    return tr.rental_yield(first_seen(adverts(spark, root), ["seq", "region", "category", "deal", "price", "area_m2"]))
+
+
+RENTAL_YIELD_SQL = with_ctes(BASE_ROWS_SQL + """,
+k AS (SELECT region, category, deal, price / area_m2 AS ppm FROM base
+      WHERE area_m2 > 0 AND area_m2 < 5000 AND price < 5000000
+        AND (deal = 'sale' AND price > 5000 OR deal = 'rent' AND price > 0)),
+m AS (SELECT region, category, count(*) FILTER (WHERE deal = 'sale') AS n_sale, count(*) FILTER (WHERE deal = 'rent') AS n_rent,
+             median(ppm) FILTER (WHERE deal = 'sale') AS sale_ppm, median(ppm) FILTER (WHERE deal = 'rent') AS rent_ppm
+      FROM k GROUP BY region, category)""", """
+SELECT *, 1200 * rent_ppm / sale_ppm AS yield_pct FROM m WHERE n_sale > 0 AND n_rent > 0""")
+
+
+def underpriced_listings(spark: SparkSession, root: str) -> DataFrame:
+    """Sale adverts now at least 20 % cheaper per m² than the median of comparable adverts."""
+    return tr.underpriced(adverts(spark, root))
+
+
+UNDERPRICED_LISTINGS_SQL = f"""
+WITH s AS (SELECT *, {canon_url('url')} AS u FROM adverts),
+latest AS (SELECT * FROM s WHERE u IS NOT NULL QUALIFY row_number() OVER (PARTITION BY u ORDER BY seq DESC) = 1),
+cur AS (SELECT seq, u AS url, price, price / area_m2 AS ppm, category, {label('building_type')} AS bt,
+               coalesce({label('municipality')}, {label('location')}) AS place
+        FROM latest WHERE deal = 'sale' AND price > 5000 AND price < 5000000 AND area_m2 > 0 AND area_m2 < 5000),
+tp AS (SELECT category, bt, place, count(*) AS n, median(ppm) AS m FROM cur
+       WHERE bt IS NOT NULL AND place IS NOT NULL GROUP BY ALL HAVING count(*) >= 3),
+t AS (SELECT category, bt, count(*) AS n, median(ppm) AS m FROM cur WHERE bt IS NOT NULL GROUP BY ALL HAVING count(*) >= 3),
+c AS (SELECT category, count(*) AS n, median(ppm) AS m FROM cur GROUP BY ALL),
+j AS (SELECT seq, url, price, ppm, CASE WHEN tp.n > 0 THEN 'type_place' WHEN t.n > 0 THEN 'type' ELSE 'category' END AS tier,
+             coalesce(tp.n, t.n, c.n) AS comp_n, coalesce(tp.m, t.m, c.m) AS comp_ppm
+      FROM cur LEFT JOIN tp ON cur.category = tp.category AND cur.bt = tp.bt AND cur.place = tp.place
+      LEFT JOIN t ON cur.category = t.category AND cur.bt = t.bt JOIN c ON cur.category IS NOT DISTINCT FROM c.category)
+SELECT *, 100 * (ppm - comp_ppm) / comp_ppm AS gap_pct FROM j WHERE 100 * (ppm - comp_ppm) / comp_ppm <= -20"""
