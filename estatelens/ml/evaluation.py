@@ -82,29 +82,60 @@ def best_round(errors: list[float], patience: int) -> tuple[int, bool]:
     return best + 1, False
 
 
-def fit_early_stop(train_feat: DataFrame, params: dict, seed: int = 42):
-    """Boosted trees up to the best round on held-out training rows (``is_valid``).
+def fit_until_no_gain(fit: DataFrame, held: DataFrame, params: dict, seed: int = 42):
+    """Boosted trees for at least as many rounds as bring a gain on ``held`` rows.
 
-    Rounds are fitted until ``patience`` of them bring no gain or ``rounds`` is reached.  The same seed repeats
-    the same first rounds, so a last, shorter fit ends at the best one.
+    Rounds are fitted until ``patience`` of them bring no gain or ``rounds`` is reached.
+    Returns (model, best round, squared errors on ``held`` after each round).
     """
-    fit, held = train_feat.filter("not is_valid").cache(), train_feat.filter("is_valid").cache()
     most, patience = params.get("rounds", 500), params.get("patience", 50)
-    def boosted(n: int):
-        return est.boosted(n, params.get("lr", 0.05), params.get("max_depth", 8), seed, min_rows=10).fit(fit)
-
     rounds, done = min(most, patience + patience // 2), False
     while not done:
-        model = boosted(rounds)
-        best, stopped = best_round(model.evaluateEachIteration(held, "squared"), patience)
+        model = _boosted(rounds, params, seed).fit(fit)
+        errors = model.evaluateEachIteration(held, "squared")
+        best, stopped = best_round(errors, patience)
         done = stopped or rounds == most
         rounds = min(most, 2 * rounds)
-    model = boosted(best) if best < model.getNumTrees else model
+    return model, best, errors
+
+
+def _boosted(rounds: int, params: dict, seed: int):
+    return est.boosted(rounds, params.get("lr", 0.05), params.get("max_depth", 8), seed, min_rows=10)
+
+
+def fit_early_stop(train_feat: DataFrame, params: dict, seed: int = 42):
+    """Boosted trees up to the best round on held-out training rows (``is_valid``).
+
+    The same seed repeats the same first rounds, so a last, shorter fit ends at the best one.
+    """
+    fit, held = train_feat.filter("not is_valid").cache(), train_feat.filter("is_valid").cache()
+    model, best, _ = fit_until_no_gain(fit, held, params, seed)
+    model = _boosted(best, params, seed).fit(fit) if best < model.getNumTrees else model
     fit.unpersist()
     held.unpersist()
     return model
 
 
+def learning_curve(train_feat: DataFrame, params: dict, seed: int = 42) -> DataFrame:
+    """Error in log price after each boosting round, on the fitted and on the held-out rows (``is_valid``).
+
+    Round 0 predicts the mean of the fitted rows.  The last round is the one after which
+    training stops; ``is_best`` marks the round that is kept.
+    """
+    fit, held = train_feat.filter("not is_valid").cache(), train_feat.filter("is_valid").cache()
+    model, best, held_errors = fit_until_no_gain(fit, held, params, seed)
+    fit_errors = model.evaluateEachIteration(fit, "squared")
+    mean = fit.agg(F.avg("label")).first()[0]
+    start = [rows.agg(F.avg((F.col("label") - mean) ** 2)).first()[0] for rows in (fit, held)]
+    last = min(len(held_errors), best + params.get("patience", 50))
+    fit.unpersist()
+    held.unpersist()
+    errors = [start, *zip(fit_errors[:last], held_errors[:last])]
+    return train_feat.sparkSession.createDataFrame(
+        [(i, math.sqrt(a), math.sqrt(b), i == best) for i, (a, b) in enumerate(errors)],
+        "round int, fit_rmse double, holdout_rmse double, is_best boolean")
+
+
 def fit_family(family: str, params: dict, train_feat: DataFrame, n_features: int, seed: int = 42):
     if family == "boosted_early_stop":
         return fit_early_stop(add_validation_slice(train_feat), params, seed)
