@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from estatelens.llm.frequent import most_frequent
 from estatelens.session import stage
 
-CANDIDATE = r"[A-Za-z0-9+/_=\-]{16,}"
+CANDIDATE = r"[A-Za-z0-9+/_\-]{16,}={0,2}"
 DICTIONARY_WORDS = 20_000
 LONGEST_WORD = 24
 MOST_FINDINGS = 50_000

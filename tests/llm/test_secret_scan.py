@@ -28,3 +28,13 @@ def test_forest_tells_held_out_findings_apart(spark):
     found = secret_scan.scan_secrets(held, model, grams).collect()
     assert {r["doc_id"] for r in found} == {i for i, r in enumerate(rows) if r[2]}
     assert all(r["number"] == 1 and r["size"] in (32, 40) for r in found)
+
+
+def test_candidates_leave_the_name_of_a_key_outside(spark):
+    # Made-up keys: an assignment without blanks, padding at the end, and two keys in one text.
+    rows = spark.createDataFrame([(1, "x api_key=abcdefgh12345678== end", "S1"), (2, "a0a0a0a0a0a0a0a0a0, then b1b1b1b1b1b1b1b1", None)],
+                                 "doc_id long, text string, source string")
+    found = secret_scan.candidates(rows, keep=["doc_id"]).orderBy("doc_id", "number").collect()
+    assert [(r["doc_id"], r["number"], r["found"], r["path"], r["word_before"], r["word_after"]) for r in found] == [
+        (1, 1, "abcdefgh12345678==", "s#", "api_key", "end"), (2, 1, "a0a0a0a0a0a0a0a0a0", "", "", "then"),
+        (2, 2, "b1b1b1b1b1b1b1b1", "", "then", "")]
