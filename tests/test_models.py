@@ -14,6 +14,7 @@ from estatelens.ml.explain import node_tables, shapley_batch
 from estatelens.ml.metrics import regression_metrics
 from estatelens.ml.mlp import MLPRegressor, _pack, _unpack, gradients
 from estatelens.operators.forest_valuation import per_tree_predictions
+from estatelens.operators.listings import model_rows
 from estatelens.plans import ml_queries as mlq
 from estatelens.plans import valuation_jobs as vj
 
@@ -193,3 +194,29 @@ def test_saved_forest_is_reused_until_the_rows_change(spark, tmp_path):
     assert not changed["reused_first"] and changed["fingerprint"] != first["fingerprint"]
     valued = vj.value_with_forest(spark, source).collect()
     assert valued and all(r["band_low"] <= r["estimate"] <= r["band_high"] for r in valued)
+
+
+def test_learning_curve_ends_after_patience(spark):
+    root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    train = ev.add_validation_slice(ev.split_features(mlq.model_rows_of(spark, root, "v2"), "v2").train)
+    rows = ev.learning_curve(train, {"rounds": 9, "patience": 2, "lr": 0.3, "max_depth": 3}).orderBy("round").collect()
+    assert [r["round"] for r in rows] == list(range(len(rows)))
+    best = min(rows[1:], key=lambda r: r["holdout_rmse"])
+    assert [r["round"] for r in rows if r["is_best"]] == [best["round"]]
+    assert len(rows) - 1 == min(9, best["round"] + 2) and best["holdout_rmse"] < rows[0]["holdout_rmse"]
+
+
+def test_backtest_values_every_newer_advert(spark):
+    root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    n = model_rows(spark.read.parquet(f"{root}/adverts.parquet")).count()
+    rows = vj.valuation_backtest(spark, root).collect()
+    assert sum(r["n"] for r in rows) == n - int(n * 0.8)
+    assert all(0 <= r["coverage"] <= 1 and r["mape"] >= 0 and r["median_ape"] >= 0 for r in rows)
+
+
+def test_report_models_share_the_held_out_rows(spark):
+    from estatelens.plans.reports import report_model_comparison
+    rows = report_model_comparison(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")).collect()
+    assert [r["model"] for r in rows] == ["ols", "ridge", "tree", "forest", "mlp"] and len({r["n_test"] for r in rows}) == 1
+    assert [r["is_best"] for r in rows].count(True) == 1
+    assert [r["model"] for r in sorted(rows, key=lambda r: r["r2"])] == [r["model"] for r in sorted(rows, key=lambda r: -r["rmse"])]
