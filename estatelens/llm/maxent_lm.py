@@ -1,19 +1,20 @@
 """Hashed maximum-entropy language model with a class-factored softmax.
 
 The probability of a word is that of its class in its context times that of the word in
-its class.  Frequent words are classes of their own; the others are classed by their last
-two bytes, and one class stands for the end of a text.  Classes form groups, so a
-softmax over the groups and one within the group replace one over all classes.  Both are
-log-linear in hashed context features: the last word, the last two words, and skips
-over one and two words.  Within a class, words follow their smoothed corpus counts.
-
-Counts, totals and scores cover every text.  The softmax weights are fitted on at most
-``FIT_DOCUMENTS`` training texts by rounds of distributed gradient steps, whose results are averaged.
+its class.  Frequent words are classes of their own; the others are classed by
+their last two bytes, and one class stands for the end of a text.  Classes are chosen by a chain
+of softmaxes over 16 branches, from groups to classes; within a class, words follow their counts.  Every softmax starts from the
+corpus counts below its branches and is log-linear in hashed context features: the last
+word, the last two words, and skips over one and two words.
+
+Every training text takes part in one of a few rounds of distributed gradient steps; further
+passes fit the training texts closer, but not others.  Tasks hold about equally much text, and
+their weights are averaged row by row on the executors.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -24,17 +25,17 @@ from estatelens.llm.frequent import most_frequent
 from estatelens.llm.words import Words, find_words, slices
 from estatelens.session import ship_library, stage
 
-FIT_DOCUMENTS = 8192
 KNOWN_WORDS = 1 << 17
-GROUPS = 16
-GROUP_SIZE = 16
+BRANCHES = 16
 WORD_CLASSES = 159
-SHAPES = GROUPS * GROUP_SIZE - WORD_CLASSES - 1
-BUCKETS = 1 << 12
+SHAPES = BRANCHES**2 - WORD_CLASSES - 1
+ROWS = 1 << 16
+BLOCK = 1 << 12
 ROUNDS = 4
-WORKERS = 6
-STEP = 0.3
-BATCH = 2048
+LEAST_TASKS = 6
+TASK_BYTES = 64 << 20
+STEP = 0.15
+BATCH = 8192
 END = np.uint64(0x5E0F7E875E0F7E87)
 _START = np.uint64(0x51A7751A7751A775)
 _SALTS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x27D4EB2F165667C5], np.uint64)
@@ -55,8 +56,8 @@ def tokens(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return hashes, shapes, np.repeat(np.arange(n), counts + 1)
 
 
-def features(hashes: np.ndarray, text_of: np.ndarray) -> np.ndarray:
-    """Buckets of the four context features of every token, and a constant one."""
+def contexts(hashes: np.ndarray, text_of: np.ndarray) -> np.ndarray:
+    """Hashes of the four context features of every token."""
     def back(k: int) -> np.ndarray:
         out = np.full(len(hashes), _START)
         same = text_of[k:] == text_of[:-k]
@@ -64,89 +65,108 @@ def features(hashes: np.ndarray, text_of: np.ndarray) -> np.ndarray:
         return out
 
     one, two, three = back(1), back(2), back(3)
-    mixed = np.stack([one * _SALTS[0], (one * _SALTS[1]) ^ (two * _SALTS[0]), two * _SALTS[2], three * _SALTS[3]], 1)
-    buckets = (mixed >> np.uint64(64 - (BUCKETS.bit_length() - 1))).astype(np.int64)
-    return np.concatenate([buckets, np.zeros((len(buckets), 1), np.int64)], 1)
-
-
-def _softmax(scores: np.ndarray) -> np.ndarray:
-    scores = np.exp(scores - scores.max(1, keepdims=True))
-    return scores / scores.sum(1, keepdims=True)
-
-
-def _sum_rows(rows: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Sums of ``values`` by weight row; ``rows`` names several weight rows for each value."""
-    each, rows = rows.shape[1], rows.ravel()
-    order = np.argsort(rows, kind="stable")
-    rows = rows[order]
-    first = np.flatnonzero(np.concatenate([[True], rows[1:] != rows[:-1]]))
-    return rows[first], np.add.reduceat(values[order // each], first, axis=0)
+    return np.stack([one * _SALTS[0], (one * _SALTS[1]) ^ (two * _SALTS[0]), two * _SALTS[2], three * _SALTS[3]], 1)
 
 
 @dataclass
-class ClassModel:
-    """Softmax weights: features to groups, and features with the group to its members."""
-
-    group: np.ndarray = field(default_factory=lambda: np.zeros((BUCKETS, GROUPS), np.float32))
-    member: np.ndarray = field(default_factory=lambda: np.zeros((BUCKETS * GROUPS, GROUP_SIZE), np.float32))
-
-    def log10(self, found: np.ndarray, classes: np.ndarray) -> np.ndarray:
-        """log10 probability of each token's class given its features."""
-        out = np.empty(len(classes))
-        for at in range(0, len(classes), 1 << 15):
-            f, (g, m) = found[at:at + (1 << 15)], np.divmod(classes[at:at + (1 << 15)], GROUP_SIZE)
-            inner = f * GROUPS + g[:, None]
-            total = 0.0
-            for chosen, scores in ((g, self.group[f].sum(1)),
-                                   (m, self.member[inner].sum(1))):
-                top = scores.max(1)
-                total = total + scores[np.arange(len(f)), chosen] - top - np.log(np.exp(scores - top[:, None]).sum(1))
-            out[at:at + len(f)] = total
-        return out / np.log(10)
-
-    def train(self, found: np.ndarray, classes: np.ndarray, rng: np.random.Generator) -> None:
-        """One pass of adaptive gradient steps over shuffled small batches."""
-        seen = [np.full(len(w), 1e-2, np.float32) for w in (self.group, self.member)]
-        order = rng.permutation(len(classes))
-        for at in range(0, len(order), BATCH):
-            f, (g, m) = found[order[at:at + BATCH]], np.divmod(classes[order[at:at + BATCH]], GROUP_SIZE)
-            inner = f * GROUPS + g[:, None]
-            for weights, past, rows, scores, chosen in (
-                    (self.group, seen[0], f, self.group[f].sum(1), g),
-                    (self.member, seen[1], inner, self.member[inner].sum(1), m)):
-                slope = _softmax(scores)
-                slope[np.arange(len(f)), chosen] -= 1
-                at_rows, sums = _sum_rows(rows, slope)
-                past[at_rows] += (sums**2).mean(1)
-                weights[at_rows] -= STEP * sums / np.sqrt(past[at_rows])[:, None]
-
-    def pack(self) -> bytes:
-        """The weights in half precision, small enough to gather from every worker."""
-        return np.concatenate([self.group.ravel(), self.member.ravel()]).astype(np.float16).tobytes()
+class Choices:
+    """The branches taken on the way to every token: whose token, at which node, which branch."""
+
+    token: np.ndarray
+    node: np.ndarray
+    branch: np.ndarray
 
 
 @dataclass
 class Vocabulary:
-    """Corpus totals and the most frequent words; rarer words are looked up by a join."""
+    """Corpus totals, the most frequent words and the tree of classes and words; rarer words are looked up by a join."""
 
     hashes: np.ndarray
     counts: np.ndarray
     classes: np.ndarray
     total: int
     size: int
-    class_counts: np.ndarray
+    digits: int
+    prior: np.ndarray  # by node, log counts below its branches; those of words that share all digits come last
+    unknown: float  # count of an unknown word
 
     def classify(self, hashes: np.ndarray, shapes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Class of every token and its count, 0 where the word is not among the frequent ones."""
+        shaped = np.where(shapes < 0, WORD_CLASSES, WORD_CLASSES + 1 + shapes)
         if not len(self.hashes):
-            return np.where(shapes < 0, WORD_CLASSES, WORD_CLASSES + 1 + shapes), np.zeros(len(hashes), np.int64)
+            return shaped, np.zeros(len(hashes), np.int64)
         distinct, which = np.unique(hashes, return_inverse=True)
         at = np.searchsorted(self.hashes, distinct).clip(0, len(self.hashes) - 1)[which]
         known = self.hashes[at] == hashes
         own = np.where(known, self.classes[at], -1)
-        shaped = np.where(shapes < 0, WORD_CLASSES, WORD_CLASSES + 1 + shapes)
         return np.where(own >= 0, own, shaped), np.where(known, self.counts[at], 0)
 
+    def leaf(self, hashes: np.ndarray, classes: np.ndarray) -> np.ndarray:
+        """Place of words among the leaves; their classes must be those by shape."""
+        size = BRANCHES**self.digits
+        return (classes - WORD_CLASSES - 1) * size + (hashes & np.uint64(size - 1)).astype(np.int64)
+
+    def leaf_log10(self, leaf: np.ndarray) -> np.ndarray:
+        """log10 count of the words at each leaf."""
+        return self.prior.ravel()[-SHAPES * BRANCHES**self.digits:][leaf] / np.log(10)
+
+    def choices(self, hashes: np.ndarray, classes: np.ndarray) -> Choices:
+        every, group = np.arange(len(classes)), classes // BRANCHES
+        shaped = np.flatnonzero(classes > WORD_CLASSES)
+        leaf = self.leaf(hashes[shaped], classes[shaped])
+        token, node, branch = [every, every], [np.zeros_like(group), 1 + group], [group, classes % BRANCHES]
+        first = 1 + BRANCHES
+        for below in range(self.digits - 1, -1, -1):
+            at = leaf // BRANCHES**below
+            token.append(shaped)
+            node.append(first + at // BRANCHES)
+            branch.append(at % BRANCHES)
+            first += SHAPES * BRANCHES**(self.digits - 1 - below)
+        return Choices(*map(np.concatenate, (token, node, branch)))
+
+
+class Weights:
+    """Weights of hashed pairs of a context feature and a node, one for each of the node's branches."""
+
+    def __init__(self, table: np.ndarray):
+        self.table = table.astype(np.float32)
+        self.shift = np.uint64(64 - (len(table).bit_length() - 1))
+
+    def _scores(self, found: np.ndarray, node: np.ndarray, prior: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        mixed = (found ^ (node.astype(np.uint64) * _SALTS[1])[:, None]) * _SALTS[0]
+        rows = ((mixed ^ (mixed >> np.uint64(32))) * _SALTS[3]) >> self.shift
+        scores = prior[node]
+        for k in range(rows.shape[1]):
+            scores += self.table[rows[:, k]]
+        scores -= scores.max(1, keepdims=True)
+        return rows, scores
+
+    def log10(self, found: np.ndarray, ways: Choices, prior: np.ndarray) -> np.ndarray:
+        """log10 probability of the way to each token, given its context features."""
+        out = np.empty(len(ways.token))
+        for at in range(0, len(out), BATCH):
+            part = slice(at, at + BATCH)
+            scores = self._scores(found[ways.token[part]], ways.node[part], prior)[1]
+            out[part] = scores[np.arange(len(scores)), ways.branch[part]] - np.log(np.exp(scores).sum(1))
+        return np.bincount(ways.token, out, minlength=len(found)) / np.log(10)
+
+    def train(self, found: np.ndarray, ways: Choices, prior: np.ndarray, past: np.ndarray, rng: np.random.Generator) -> None:
+        """One pass of adaptive gradient steps over shuffled small batches; ``past`` sums each row's squared slopes."""
+        order = rng.permutation(len(ways.token))
+        for at in range(0, len(order), BATCH):
+            part = order[at:at + BATCH]
+            rows, slope = self._scores(found[ways.token[part]], ways.node[part], prior)
+            np.exp(slope, out=slope)
+            slope /= slope.sum(1, keepdims=True)
+            slope[np.arange(len(part)), ways.branch[part]] -= 1
+            # Row and place share one number, so a plain sort brings equal rows together.
+            pairs = np.sort((rows << np.uint64(16) | np.arange(len(part), dtype=np.uint64)[:, None]).ravel())
+            rows = (pairs >> np.uint64(16)).astype(np.int64)
+            first = np.flatnonzero(np.concatenate([[True], rows[1:] != rows[:-1]]))
+            sums, rows = np.add.reduceat(slope[(pairs & np.uint64(0xFFFF)).astype(np.int64)], first, axis=0), rows[first]
+            past[rows] += np.einsum("ij,ij->i", sums, sums) / BRANCHES
+            self.table[rows] -= STEP * sums / np.sqrt(1 + past[rows])[:, None]
+
 
 def count_words(texts: DataFrame) -> DataFrame:
     """``word`` (hash), ``shape`` and ``n`` for every distinct token of the one text column."""
@@ -166,55 +186,84 @@ def count_words(texts: DataFrame) -> DataFrame:
 def _vocabulary(counts: DataFrame) -> Vocabulary:
     total, size = counts.agg(F.sum("n"), F.count(F.lit(1))).first()
     top = most_frequent(counts, "n", KNOWN_WORDS).toPandas().sort_values(["n", "word"], ascending=[False, True])
-    hashes = top["word"].to_numpy(np.int64).view(np.uint64)
+    hashes, n = top["word"].to_numpy(np.int64).view(np.uint64), top["n"].to_numpy(np.int64)
     classes = np.full(len(top), -1)
     own = np.flatnonzero(hashes != END)[:WORD_CLASSES]
     classes[own] = np.arange(len(own))
-    # Smoothed size of each class by shape: its tokens, its distinct words and one unknown word.
-    sums = np.zeros(GROUPS * GROUP_SIZE)
-    for shape, n, words in counts.filter("shape >= 0").groupBy("shape").agg(F.sum("n"), F.count(F.lit(1))).collect():
-        sums[WORD_CLASSES + 1 + shape] = n + words
-    np.subtract.at(sums, WORD_CLASSES + 1 + top["shape"].to_numpy()[own], top["n"].to_numpy()[own] + 1)
+    digits = 0
+    below = BRANCHES**digits
+    # Smoothed size of each leaf: its tokens, its distinct words and its share of as many unknown words.
+    unknown = min(1.0, size / (SHAPES * below)) or 1.0
+    leaves = np.full(SHAPES * below, unknown, np.float32)
+    rare = counts.filter("shape >= 0").filter(~F.col("word").isin(top["word"].to_numpy()[own].tolist()))
+    sums = (rare.groupBy((F.col("shape") * below + F.col("word").bitwiseAND(F.lit(below - 1))).cast("int").alias("leaf"))
+            .agg(F.sum(F.col("n") + 1).cast("float").alias("n")).toArrow())
+    for batch in sums.to_batches():
+        leaves[batch.column(0).to_numpy()] += batch.column(1).to_numpy()
+    del sums
+    levels = [leaves]
+    while len(levels[-1]) > SHAPES:
+        levels.append(levels[-1].reshape(-1, BRANCHES).sum(1))
+    words = np.ones(WORD_CLASSES + 1, np.float32)
+    words[:len(own)] += n[own]
+    words[-1] += n[hashes == END].sum()
+    levels.append(np.concatenate([words, levels.pop()]))
+    levels.append(levels[-1].reshape(-1, BRANCHES).sum(1))
+    prior = np.concatenate(levels[::-1]).reshape(-1, BRANCHES)
+    np.log(prior, out=prior)
     order = np.argsort(hashes)
-    return Vocabulary(hashes[order], top["n"].to_numpy(np.int64)[order], classes[order], int(total or 0), int(size),
-                      np.log10(sums + 1))
+    return Vocabulary(hashes[order], n[order], classes[order], int(total or 0), int(size), digits, prior, unknown)
+
+
+def _average(batches):
+    """Mean of each block's weights over all tasks, row by row, weighted by their squared slopes; NaN where no task came."""
+    sums: dict[int, list[np.ndarray]] = {}
+    for batch in batches:
+        for block, past, table in zip(*(c.to_pylist() for c in batch.columns)):
+            past = np.frombuffer(past, np.float32)
+            mine = sums.setdefault(block, [np.zeros(BLOCK, np.float32), np.zeros((BLOCK, BRANCHES), np.float32)])
+            mine[0] += past
+            mine[1] += past[:, None] * np.frombuffer(table, np.float16).reshape(BLOCK, BRANCHES)
+    for block, (past, table) in sums.items():
+        mean = np.where(past[:, None] > 0, table / np.where(past > 0, past, 1)[:, None], np.nan).astype(np.float16)
+        yield pa.RecordBatch.from_arrays([pa.array([block]), pa.array([mean.tobytes()], pa.binary())], ["block", "weights"])
 
 
-def _fit(texts: DataFrame, vocabulary: Vocabulary) -> ClassModel:
-    """Train on a table of texts: every worker takes gradient steps from shared weights, then all are averaged."""
+def _fit(texts: DataFrame, vocabulary: Vocabulary) -> np.ndarray:
+    """Weights learned from all ``texts`` (``id``, ``text``): in each round, every task takes gradient steps from shared weights."""
     spark = texts.sparkSession
-    texts = stage(texts.repartition(WORKERS), "fit")
+    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    tasks = max(LEAST_TASKS, -(-size // TASK_BYTES))
+    texts = stage(texts.select("text", F.pmod(F.xxhash64("id"), F.lit(ROUNDS)).alias("turn")).repartition(tasks), "fit")
     words = spark.sparkContext.broadcast(vocabulary)
-    model = ClassModel()
+    table = np.zeros((ROWS, BRANCHES), np.float16)
     for turn in range(ROUNDS):
-        shared = spark.sparkContext.broadcast(model)
+        shared = spark.sparkContext.broadcast(table)
 
         def improve(batches, shared=shared, turn=turn):
-            own, n = shared.value, 0
-            own = ClassModel(own.group.copy(), own.member.copy())
+            own, past = Weights(shared.value), np.zeros(len(shared.value), np.float32)
             for batch in batches:
                 for part in slices(batch, batch.schema.names[0]):
                     hashes, shapes, text_of = tokens(find_words(part.column(0)))
-                    own.train(features(hashes, text_of), words.value.classify(hashes, shapes)[0],
-                              np.random.default_rng(turn))
-                    n += len(hashes)
-            if n:
-                yield pa.RecordBatch.from_arrays([pa.array([n]), pa.array([own.pack()], pa.binary())], ["n", "weights"])
-
-        total, mean = 0, np.float32(0)
-        for n, packed in texts.mapInArrow(improve, "n long, weights binary").collect():  # one row per worker
-            total += n
-            mean = mean + (np.frombuffer(packed, np.float16).astype(np.float32) - mean) * np.float32(n / total)
+                    ways = words.value.choices(hashes, words.value.classify(hashes, shapes)[0])
+                    own.train(contexts(hashes, text_of), ways, words.value.prior, past, np.random.default_rng(turn))
+            for at in range(0, len(past), BLOCK):
+                seen = past[at:at + BLOCK]
+                if seen.any():
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array([at // BLOCK]), pa.array([seen.tobytes()], pa.binary()),
+                         pa.array([own.table[at:at + BLOCK].astype(np.float16).tobytes()], pa.binary())], ["block", "past", "weights"])
+
+        steps = texts.filter(F.col("turn") == turn).select("text").mapInArrow(improve, "block long, past binary, weights binary")
+        mean = steps.repartition(min(tasks, len(table) // BLOCK), "block").mapInArrow(_average, "block long, weights binary")
+        for block, packed in mean.toLocalIterator():
+            new, old = np.frombuffer(packed, np.float16).reshape(BLOCK, BRANCHES), table[block * BLOCK:(block + 1) * BLOCK]
+            np.copyto(old, new, where=~np.isnan(new))
         shared.destroy()
-        if not total:
-            break
-        split = BUCKETS * GROUPS
-        model = ClassModel(mean[:split].reshape(-1, GROUPS), mean[split:].reshape(-1, GROUP_SIZE))
-    return model
+    return table
 
 
-def score_texts(documents: DataFrame, training: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                fit_documents: int = FIT_DOCUMENTS) -> DataFrame:
+def score_texts(documents: DataFrame, training: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Score every whole text under a model learned from ``training`` (columns ``id``, ``text``).
 
     Returns ``id``, ``n_tokens``, ``n_known`` (tokens seen in training), ``train_tokens``,
@@ -225,13 +274,11 @@ def score_texts(documents: DataFrame, training: DataFrame, id_col: str = "doc_id
     ship_library(spark)
     counts = stage(count_words(training.select("text")), "vocabulary")
     vocabulary = _vocabulary(counts)
-    n = training.count()
-    draw = F.pmod(F.xxhash64("id"), F.lit(1 << 30)) < int(min(1.0, fit_documents / max(n, 1)) * (1 << 30))
-    model = _fit(training.filter(draw).select("text"), vocabulary)
-    shared = spark.sparkContext.broadcast((vocabulary, model))
+    table = _fit(training.select("id", "text"), vocabulary)
+    shared = spark.sparkContext.broadcast((vocabulary, table))
 
     def score(batches):
-        words, classes = shared.value
+        words, weights = shared.value[0], Weights(shared.value[1])
         for batch in batches:
             for part in slices(batch, "text"):
                 hashes, shapes, text_of = tokens(find_words(part.column(1)))
@@ -239,8 +286,9 @@ def score_texts(documents: DataFrame, training: DataFrame, id_col: str = "doc_id
                 size = part.num_rows
                 by_text = lambda values: np.bincount(text_of, values, minlength=size)
                 logs = np.log10(seen + 1.0)
-                shaped = found > WORD_CLASSES
-                own = classes.log10(features(hashes, text_of), found) + np.where(shaped, logs - words.class_counts[found], 0)
+                own = weights.log10(contexts(hashes, text_of), words.choices(hashes, found), words.prior)
+                shaped = np.flatnonzero(found > WORD_CLASSES)
+                own[shaped] += logs[shaped] - words.leaf_log10(words.leaf(hashes[shaped], found[shaped]))
                 rare = np.flatnonzero(seen == 0)
                 ends = np.searchsorted(text_of[rare], np.arange(size + 1)).astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
@@ -259,4 +307,5 @@ def score_texts(documents: DataFrame, training: DataFrame, id_col: str = "doc_id
             .select("id", "n_tokens", (F.col("n_known") + F.coalesce("more", F.lit(0))).alias("n_known"),
                     F.lit(vocabulary.total).cast("long").alias("train_tokens"),
                     (F.col("logs") + more - F.col("n_tokens") * F.log10(F.lit(float(vocabulary.total + vocabulary.size + 1))))
-                    .alias("base_score"), (F.col("own") + more).alias("score")))
+                    .alias("base_score"), (F.col("own") + more + (F.col("n_tokens") - F.col("n_known") - F.coalesce("more", F.lit(0)))
+                     * F.log10(F.lit(vocabulary.unknown))).alias("score")))
