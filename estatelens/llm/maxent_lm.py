@@ -1,9 +1,10 @@
 """Hashed maximum-entropy language model with a class-factored softmax.
 
 The probability of a word is that of its class in its context times that of the word in
-its class.  Frequent words are classes of their own; the others are classed by
-their last two bytes, and one class stands for the end of a text.  Classes are chosen by a chain
-of softmaxes over 16 branches, from groups to classes; within a class, words follow their counts.  Every softmax starts from the
+its class and context.  Frequent words are classes of their own; the others are classed by
+their last two bytes, and one class stands for the end of a text.  Both factors are chains
+of softmaxes over 16 branches: from groups to classes, and from a class to its words by the
+digits of their hashes, with as many digits as the vocabulary needs.  Every softmax starts from the
 corpus counts below its branches and is log-linear in hashed context features: the last
 word, the last two words, and skips over one and two words.
 
@@ -29,6 +30,7 @@ KNOWN_WORDS = 1 << 17
 BRANCHES = 16
 WORD_CLASSES = 159
 SHAPES = BRANCHES**2 - WORD_CLASSES - 1
+MOST_DIGITS = 4
 ROWS = 1 << 16
 BLOCK = 1 << 12
 ROUNDS = 4
@@ -190,7 +192,7 @@ def _vocabulary(counts: DataFrame) -> Vocabulary:
     classes = np.full(len(top), -1)
     own = np.flatnonzero(hashes != END)[:WORD_CLASSES]
     classes[own] = np.arange(len(own))
-    digits = 0
+    digits = next((d for d in range(1, MOST_DIGITS) if SHAPES * BRANCHES**d >= size), MOST_DIGITS)
     below = BRANCHES**digits
     # Smoothed size of each leaf: its tokens, its distinct words and its share of as many unknown words.
     unknown = min(1.0, size / (SHAPES * below)) or 1.0

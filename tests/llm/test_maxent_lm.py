@@ -1,4 +1,4 @@
-"""What the language model learns from: every training text."""
+"""What the language model learns from: every training text, also for rare words."""
 
 from pyspark.sql import functions as F
 
@@ -11,3 +11,13 @@ def test_every_training_text_is_fitted(spark, monkeypatch):
     monkeypatch.setattr(maxent_lm, "_fit", lambda rows, words: seen.append(rows.count()) or fit(rows, words))
     maxent_lm.score_texts(texts.limit(1), texts, "id")
     assert seen == [20_000]
+
+
+def test_context_tells_words_of_a_class_apart(spark):
+    # Made-up words: each rare one ends in "xx", is as frequent as the others and always follows the same word.
+    common = " ".join(f"common{i}" for i in range(200))
+    rows = [(i, f"{common} before{i % 40} rare{i % 40}xx") for i in range(400)]
+    training = spark.createDataFrame(rows, "id long, text string")
+    pairs = spark.createDataFrame([(i, f"before{i % 40} rare{(i % 40 + i // 40) % 40}xx") for i in range(80)], "id long, text string")
+    score = {r["id"]: r["score"] for r in maxent_lm.score_texts(pairs, training, "id").collect()}
+    assert sum(score[i] for i in range(40)) > sum(score[i] for i in range(40, 80)) + 4
