@@ -31,7 +31,8 @@ BRANCHES = 16
 WORD_CLASSES = 159
 SHAPES = BRANCHES**2 - WORD_CLASSES - 1
 MOST_DIGITS = 4
-ROWS = 1 << 16
+#: Weight rows (one weight per branch) are at least the vocabulary's size, within these powers of two.
+LEAST_BITS, MOST_BITS = 18, 20
 BLOCK = 1 << 12
 ROUNDS = 4
 LEAST_TASKS = 6
@@ -217,6 +218,10 @@ def _vocabulary(counts: DataFrame) -> Vocabulary:
     return Vocabulary(hashes[order], n[order], classes[order], int(total or 0), int(size), digits, prior, unknown)
 
 
+def weight_rows(vocabulary: int) -> int:
+    return 1 << min(max(vocabulary.bit_length(), LEAST_BITS), MOST_BITS)
+
+
 def _average(batches):
     """Mean of each block's weights over all tasks, row by row, weighted by their squared slopes; NaN where no task came."""
     sums: dict[int, list[np.ndarray]] = {}
@@ -238,7 +243,7 @@ def _fit(texts: DataFrame, vocabulary: Vocabulary) -> np.ndarray:
     tasks = max(LEAST_TASKS, -(-size // TASK_BYTES))
     texts = stage(texts.select("text", F.pmod(F.xxhash64("id"), F.lit(ROUNDS)).alias("turn")).repartition(tasks), "fit")
     words = spark.sparkContext.broadcast(vocabulary)
-    table = np.zeros((ROWS, BRANCHES), np.float16)
+    table = np.zeros((weight_rows(vocabulary.size), BRANCHES), np.float16)
     for turn in range(ROUNDS):
         shared = spark.sparkContext.broadcast(table)
 

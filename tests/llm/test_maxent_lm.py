@@ -1,4 +1,4 @@
-"""What the language model learns from: every training text, also for rare words."""
+"""What the language model learns from: every training text, also for rare words, with room for a large vocabulary."""
 
 from pyspark.sql import functions as F
 
@@ -21,3 +21,8 @@ def test_context_tells_words_of_a_class_apart(spark):
     pairs = spark.createDataFrame([(i, f"before{i % 40} rare{(i % 40 + i // 40) % 40}xx") for i in range(80)], "id long, text string")
     score = {r["id"]: r["score"] for r in maxent_lm.score_texts(pairs, training, "id").collect()}
     assert sum(score[i] for i in range(40)) > sum(score[i] for i in range(40, 80)) + 4
+
+
+def test_weights_follow_the_vocabulary():
+    assert maxent_lm.weight_rows(1000) >= 8192 * maxent_lm.BRANCHES
+    assert maxent_lm.weight_rows(700_000) >= 700_000
