@@ -1,6 +1,7 @@
 """Find secrets in documents and remove false positives with a random forest.
 
-Every long run of key-like characters is a candidate.  The forest judges it by its
+Every long run of key-like characters is a candidate, and so is every value, however short and
+with any signs, that is assigned to a name such as ``password`` or ``api_key``.  The forest judges it by its
 length, its character transitions, how much of it the corpus's own vocabulary covers, the
 path it comes from and the words beside it.  It learns from labelled findings.
 All steps are DataFrame operations and Spark ML, which stay in the JVM.
@@ -18,7 +19,10 @@ from pyspark.sql import functions as F
 from estatelens.llm.frequent import most_frequent
 from estatelens.session import stage
 
-CANDIDATE = r"[A-Za-z0-9+/_\-]{16,}={0,2}"
+#: A value after a key-like name and = or :, up to its closing quote if it has one.  The first look back is cheap and fails nearly everywhere.
+_ASSIGNED = (r"""(?<=[=:\s"'])(?<=[=:]\s{0,4}["']?)(?<=(?i:pass|pwd|secret|token|key|auth|credential)[\w\-]{0,16}["']?\s{0,4}[=:]\s{0,4}["']?)"""
+             r"""(?:(?<=")[^"\r\n]{4,256}(?=")|(?<=')[^'\r\n]{4,256}(?=')|(?<!["'])[^\s"'][^\s"]{2,254}[^\s"'.,;:)\]}>])""")
+CANDIDATE = _ASSIGNED + r"|[A-Za-z0-9+/_\-]{16,}={0,2}"
 DICTIONARY_WORDS = 20_000
 LONGEST_WORD = 24
 MOST_FINDINGS = 50_000

@@ -38,3 +38,19 @@ def test_candidates_leave_the_name_of_a_key_outside(spark):
     assert [(r["doc_id"], r["number"], r["found"], r["path"], r["word_before"], r["word_after"]) for r in found] == [
         (1, 1, "abcdefgh12345678==", "s#", "api_key", "end"), (2, 1, "a0a0a0a0a0a0a0a0a0", "", "", "then"),
         (2, 2, "b1b1b1b1b1b1b1b1", "", "then", "")]
+
+
+def test_short_passwords_with_signs_are_found(spark):
+    # Made-up passwords of usual length, some with signs and blanks, against placeholders.
+    rows = spark.createDataFrame([(1, 'password = "Tr0ub4dor&3" end'), (2, "db_pwd: aB3$x.9!k, then"), (3, '{"secret": "it\'s 4 me"}'),
+                                  (4, "the word: short")], "doc_id long, text string").withColumn("source", F.lit("s"))
+    found = secret_scan.candidates(rows, keep=["doc_id"]).orderBy("doc_id").collect()
+    assert [(r["doc_id"], r["found"], r["word_before"]) for r in found] == [
+        (1, "Tr0ub4dor&3", "password"), (2, "aB3$x.9!k", "db_pwd"), (3, "it's 4 me", "secret")]
+    made = lambda i: hashlib.sha256(str(i).encode()).hexdigest()
+    findings = [row for i in range(80) for row in (
+        (f'a password = "{made(i)[:4].upper()}{"!$&."[i % 4]}{made(i)[4:8]}" b', "s", True), (f"a password: {'required' if i % 2 else 'changeme'} b", "s", False))]
+    grams = secret_scan.dictionary(spark.createDataFrame([("required changeme",)] * 3, "text string"))
+    model = secret_scan.fit_filter(spark.createDataFrame(findings[:120], "text string, source string, is_secret boolean"), grams)
+    held = spark.createDataFrame([(i, *r) for i, r in enumerate(findings[120:])], "doc_id long, text string, source string, is_secret boolean")
+    assert {r["doc_id"] for r in secret_scan.scan_secrets(held, model, grams).collect()} == set(range(0, 40, 2))
