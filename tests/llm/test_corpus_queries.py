@@ -22,6 +22,7 @@ ODD = [
     (9, "one two three four", "en", "a"), (10, "one two three four", "en", "a"), (11, "日本語のテキスト です", "ja", "é"),
     (12, "word " * 3000, "en", "b"), (13, "x y z  w \u0085 tab\there", "en", "Z"), (14, "\r\n".join(["line"] * 50), "en", "a"),
     (15, "one two three four five six seven", "en", "a"), (16, "don't stop  now   ok ", "en", "a"), (17, "q" * 5000, "en", "b"),
+    (18, "a<|endoftext|>b  <|endoftext|>\n<|endoftext|", "en", "a"),
 ]
 
 
@@ -205,7 +206,6 @@ def test_packed_documents(spark, table):
     from tokenizers import Tokenizer
     folder, docs = table
     coder = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    coder.encode_special_tokens = True
     pieces, sequences = defaultdict(list), defaultdict(list)
     for r in queries.packed_documents(spark, folder).collect():
         pieces[r["doc_id"]].append(r)
