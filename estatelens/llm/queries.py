@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from estatelens.llm import (embedding_dedup, hash_ring, language_id, line_dedup, maxent_lm, minhash, packing, simhash,
-                            source_mix)
+from estatelens.llm import (conversation_repair, embedding_dedup, hash_ring, language_id, line_dedup, maxent_lm, minhash,
+                            packing, simhash, source_mix, token_alignment, url_rules)
 from estatelens.session import stage
 from estatelens.sources.tables import read_table
 
@@ -84,3 +84,29 @@ def packed_documents(spark: SparkSession, root: str) -> DataFrame:
     pieces = stage(packing.token_pieces(read_table(spark, root, "documents"), keep_ids=False), "pieces")
     return packing.place_pieces(pieces, ["id", "piece"]).select(
         F.col("id").alias("doc_id"), "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
+
+
+def token_overlaps(spark: SparkSession, root: str) -> DataFrame:
+    """How the tokens of two public tokenizers overlap in every document, and how usual those overlaps are."""
+    found = token_alignment.align_tokens(read_table(spark, root, "documents"))
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    aligned = stage(found.withColumn("groups_sha256", digest).drop("groups"), "aligned")
+    return token_alignment.count_links(aligned).select(
+        F.col("id").alias("doc_id"), "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def judged_urls(spark: SparkSession, root: str) -> DataFrame:
+    """Whether every page may enter a corpus, by the longest rule that fits its URL."""
+    found = url_rules.judge_urls(read_table(spark, root, "pages"), url_rules.RULES)
+    return found.select(F.col("id").alias("page_id"), "host", "path", "rule", "verdict")
+
+
+def repaired_conversations(messages: DataFrame) -> DataFrame:
+    """Faults of all conversations, the cheapest edits that mend their structure, and a digest of the mended texts."""
+    marked = conversation_repair.mark_faults(messages)
+    plans = stage(conversation_repair.plan_repairs(marked), "repairs")
+    digests = conversation_repair.text_digests(conversation_repair.apply_repairs(marked, plans))
+    return (plans.join(digests, "conversation", "left")
+            .select("conversation.id", *(c for c in plans.columns if c != "conversation"),
+                    F.coalesce("sha256", F.sha2(F.lit(""), 256)).alias("repaired_sha256"))
+            .withColumnRenamed("id", "conv_id"))
