@@ -19,7 +19,9 @@ from __future__ import annotations
 import base64
 import os
 import re
+from array import array
 from collections.abc import Iterator
+from itertools import chain, repeat
 
 import numpy as np
 import pandas as pd
@@ -38,7 +40,8 @@ PIECES = "piece_bpe_32k.model"
 #: A pair of ids is one number: the first one times this, plus the second one.
 PAIR_BASE = 1 << 15
 BLOCK_LINKS = 4 << 20
-_MOST_KNOWN = 1 << 20
+_MOST_KNOWN = 1 << 19
+_SLICE_ROWS = 256
 _BLANK = "▁"
 #: White space and what follows it.  No token of either tokenizer reaches into the next run.
 _RUN = re.compile(r"[ \n]*[^ \n]+|[ \n]+")
@@ -73,9 +76,9 @@ class TokenRuns:
 
     def _forget(self) -> None:
         self._known: dict[str, int] = {}
-        self._ids: list[list[int]] = [[], []]
-        self._first: list[list[int]] = [[0], [0]]
-        self._lossy: list[bool] = []
+        self._ids = [array("i"), array("i")]
+        self._first = [array("q", [0]), array("q", [0])]
+        self._lossy = array("b")
 
     def _learn(self, runs: list[str]) -> None:
         """Encode new runs.  The piece tokenizer adds a blank of its own, so one is taken away before or after."""
@@ -88,9 +91,9 @@ class TokenRuns:
             for ids in found:
                 at += len(ids)
                 self._first[side].append(at)
-            self._ids[side].extend(i for ids in found for i in ids)
+            self._ids[side].extend(chain.from_iterable(found))
         spell = self.spelled[1].__getitem__
-        if b"".join(spell(i) for ids in right for i in ids) == "".join(runs).encode():
+        if b"".join(map(spell, chain.from_iterable(right))) == "".join(runs).encode():
             self._lossy.extend([False] * len(runs))
         else:
             self._lossy.extend(b"".join(map(spell, ids)) != r.encode() for r, ids in zip(runs, right))
@@ -105,18 +108,21 @@ class TokenRuns:
                 whole = not self._by_run or _OTHER_SPACE.search(text)
                 runs.extend([f" {text}"] if whole else _RUN.findall(f" {text}"))
             ends.append(len(runs))
-        if new := [r for r in dict.fromkeys(runs) if r not in self._known]:
-            self._learn(new)
-        at = np.fromiter(map(self._known.__getitem__, runs), np.int64, len(runs))
-        lossy = np.concatenate([[0], np.cumsum(np.array(self._lossy, bool)[at])])[ends]
+        at = np.fromiter(map(self._known.get, runs, repeat(-1)), np.int64, len(runs))
+        new = np.flatnonzero(at < 0)
+        if len(new):
+            unseen = [runs[i] for i in new]
+            self._learn(list(dict.fromkeys(unseen)))
+            at[new] = [self._known[run] for run in unseen]
+        lossy = np.concatenate([[0], np.cumsum(np.array(self._lossy, dtype=bool)[at])])[ends]
         good = np.repeat(lossy[1:] == lossy[:-1], np.diff(ends))
         out = []
         for ids, first in zip(self._ids, self._first):
-            first = np.array(first)
+            ids, first = np.frombuffer(ids, np.int32), np.frombuffer(first, np.int64)
             sizes = np.where(good, first[at + 1] - first[at], 0)
             upto = np.concatenate([[0], np.cumsum(sizes)])
             take = np.repeat(first[at] - upto[:-1], sizes) + np.arange(upto[-1])
-            out.append((np.array(ids, np.int64)[take], np.diff(upto[ends])))
+            out.append((ids[take].astype(np.int64), np.diff(upto[ends])))
         return out
 
 
@@ -179,7 +185,7 @@ def align_tokens(docs: DataFrame, id_column: str = "doc_id", text: str = "text",
         runs = TokenRuns(folder)
         names = np.array([f"{i}{sign}" for i in range(max(map(len, runs.lengths))) for sign in ",|;"], dtype=object)
         block, room = TaskContext.get().partitionId() << 32, BLOCK_LINKS
-        for part in (p for batch in batches for p in slices(batch, "text")):
+        for part in (p.slice(i, _SLICE_ROWS) for batch in batches for p in slices(batch, "text") for i in range(0, p.num_rows, _SLICE_ROWS)):
             (a, n_a), (b, n_b) = runs.encode(part.column("text").to_pylist())
             n = len(n_a)
             docs_of = [np.repeat(np.arange(n), k) for k in (n_a, n_b)]
@@ -188,7 +194,7 @@ def align_tokens(docs: DataFrame, id_column: str = "doc_id", text: str = "text",
             keys, times = add_up(docs_of[0][left] << 32 | a[left] * PAIR_BASE + b[right])
             group = np.cumsum(opens)
             words = spell_groups([a, b], [group, group[np.searchsorted(starts[0], starts[1], side="right") - 1]], names)
-            ends = np.concatenate([[0], np.cumsum(n_a + n_b)]).tolist()
+            ends = np.concatenate([[0], np.cumsum(n_a + n_b)])
             groups = ["".join(words[i:j])[:-1] for i, j in zip(ends, ends[1:])]
             first = pa.array(np.searchsorted(keys, np.arange(n + 1) << 32), pa.int32())
             yield pa.RecordBatch.from_arrays([
