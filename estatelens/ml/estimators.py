@@ -3,8 +3,8 @@
 * least squares and ridge (normal equations, ridge α converted per fit),
 * a regression tree (variance reduction, at least 2 rows per side),
 * a random forest of bootstrap trees with ⌊√p⌋ features tried per split,
-* boosted trees with row and column sampling,
-* a one-hidden-layer ReLU network trained by data-parallel SGD (see mlp.py).
+
+Boosted trees (boosting.py) and the ReLU network (mlp.py) are trained by this package itself.
 
 Trees bin continuous features; ``maxBins`` is raised so that small integer
 codes are split exactly as a sort-based learner would.
@@ -14,8 +14,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.ml.regression import (DecisionTreeRegressor, GBTRegressor, LinearRegression,
-                                   RandomForestRegressor)
+from pyspark.ml.regression import DecisionTreeRegressor, LinearRegression, RandomForestRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -51,10 +50,3 @@ def forest(n_trees: int = 20, max_depth: int = 5, n_features: int = 7, seed: int
                                  minInstancesPerNode=2, featureSubsetStrategy=per_split, maxBins=MAX_BINS,
                                  bootstrap=True, seed=seed)
 
-
-def boosted(rounds: int = 500, lr: float = 0.05, max_depth: int = 6, seed: int = 42, label: str = "label",
-            min_rows: int = 3):
-    """Boosted trees with 0.8 row and column sampling and at least ``min_rows`` rows per leaf."""
-    return GBTRegressor(featuresCol="features", labelCol=label, maxIter=rounds, stepSize=lr, maxDepth=max_depth,
-                        subsamplingRate=0.8, featureSubsetStrategy="0.8", minInstancesPerNode=min_rows,
-                        maxBins=MAX_BINS, seed=seed)

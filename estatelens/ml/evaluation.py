@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from estatelens.ml import estimators as est
+from estatelens.ml.boosting import BoostingParams, fit_boosted
 from estatelens.ml.features import PROFILE_FEATURES, FeatureModel
 from estatelens.ml.metrics import regression_metrics
 from estatelens.operators.ranking import assign_folds, split_train_test
@@ -39,8 +40,6 @@ def make_estimator(family: str, params: dict, n_features: int, seed: int = 42):
         return est.tree(params.get("max_depth", 5), seed)
     if family == "forest":
         return est.forest(params.get("n_trees", 20), params.get("max_depth", 5), n_features, seed)
-    if family == "boosted":
-        return est.boosted(params.get("rounds", 500), params.get("lr", 0.05), params.get("max_depth", 6), seed)
     if family == "mlp":
         from estatelens.ml.mlp import MLPRegressor
         return MLPRegressor(hidden=params.get("hidden", 24), epochs=params.get("epochs", 30),
@@ -70,50 +69,8 @@ def release(frames) -> None:
         va.unpersist()
 
 
-def best_round(errors: list[float], patience: int) -> tuple[int, bool]:
-    """Number of rounds with the lowest error before ``patience`` rounds pass without a lower one,
-    and whether they did pass."""
-    best = 0
-    for i, error in enumerate(errors):
-        if error < errors[best]:
-            best = i
-        elif i - best >= patience:
-            return best + 1, True
-    return best + 1, False
-
-
-def fit_until_no_gain(fit: DataFrame, held: DataFrame, params: dict, seed: int = 42):
-    """Boosted trees for at least as many rounds as bring a gain on ``held`` rows.
-
-    Rounds are fitted until ``patience`` of them bring no gain or ``rounds`` is reached.
-    Returns (model, best round, squared errors on ``held`` after each round).
-    """
-    most, patience = params.get("rounds", 500), params.get("patience", 50)
-    rounds, done = min(most, patience + patience // 2), False
-    while not done:
-        model = _boosted(rounds, params, seed).fit(fit)
-        errors = model.evaluateEachIteration(held, "squared")
-        best, stopped = best_round(errors, patience)
-        done = stopped or rounds == most
-        rounds = min(most, 2 * rounds)
-    return model, best, errors
-
-
-def _boosted(rounds: int, params: dict, seed: int):
-    return est.boosted(rounds, params.get("lr", 0.05), params.get("max_depth", 8), seed, min_rows=10)
-
-
-def fit_early_stop(train_feat: DataFrame, params: dict, seed: int = 42):
-    """Boosted trees up to the best round on held-out training rows (``is_valid``).
-
-    The same seed repeats the same first rounds, so a last, shorter fit ends at the best one.
-    """
-    fit, held = train_feat.filter("not is_valid").cache(), train_feat.filter("is_valid").cache()
-    model, best, _ = fit_until_no_gain(fit, held, params, seed)
-    model = _boosted(best, params, seed).fit(fit) if best < model.getNumTrees else model
-    fit.unpersist()
-    held.unpersist()
-    return model
+#: How the boosted families differ from the boosted trees' own settings.
+BOOSTED = {"boosted": {}, "boosted_early_stop": {"max_depth": 8, "max_leaves": 63, "min_rows": 10, "patience": 50}}
 
 
 def learning_curve(train_feat: DataFrame, params: dict, seed: int = 42) -> DataFrame:
@@ -122,23 +79,16 @@ def learning_curve(train_feat: DataFrame, params: dict, seed: int = 42) -> DataF
     Round 0 predicts the mean of the fitted rows.  The last round is the one after which
     training stops; ``is_best`` marks the round that is kept.
     """
-    fit, held = train_feat.filter("not is_valid").cache(), train_feat.filter("is_valid").cache()
-    model, best, held_errors = fit_until_no_gain(fit, held, params, seed)
-    fit_errors = model.evaluateEachIteration(fit, "squared")
-    mean = fit.agg(F.avg("label")).first()[0]
-    start = [rows.agg(F.avg((F.col("label") - mean) ** 2)).first()[0] for rows in (fit, held)]
-    last = min(len(held_errors), best + params.get("patience", 50))
-    fit.unpersist()
-    held.unpersist()
-    errors = [start, *zip(fit_errors[:last], held_errors[:last])]
+    model, errors = fit_boosted(train_feat, BoostingParams(**BOOSTED["boosted_early_stop"] | params), seed)
     return train_feat.sparkSession.createDataFrame(
-        [(i, math.sqrt(a), math.sqrt(b), i == best) for i, (a, b) in enumerate(errors)],
+        [(i, math.sqrt(a), math.sqrt(b), i == len(model.trees)) for i, (a, b) in enumerate(errors)],
         "round int, fit_rmse double, holdout_rmse double, is_best boolean")
 
 
 def fit_family(family: str, params: dict, train_feat: DataFrame, n_features: int, seed: int = 42):
-    if family == "boosted_early_stop":
-        return fit_early_stop(add_validation_slice(train_feat), params, seed)
+    if family in BOOSTED:
+        settings = BoostingParams(**BOOSTED[family] | params)
+        return fit_boosted(add_validation_slice(train_feat) if settings.patience else train_feat, settings, seed)[0]
     return make_estimator(family, params, n_features, seed).fit(train_feat)
 
 

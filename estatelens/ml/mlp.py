@@ -3,23 +3,26 @@
 Spark ML has a perceptron classifier only.  This regressor z-scores the
 features and the target, initialises weights with He's rule, and runs
 mini-batch SGD on squared error with the rate multiplied by 0.6 every 10
-epochs.  Each epoch broadcasts the current weights, every partition runs one
-local pass over its own rows in ``mapInPandas``, and the partition results
-are averaged by row count (parameter averaging, Zinkevich et al. 2010).  Only
-the weights, a few hundred numbers per partition, reach the driver.
+epochs.  All epochs run in one job: every task passes over its own rows, and after
+each epoch the tasks average their weights by row count (parameter averaging,
+Zinkevich et al. 2010).
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from estatelens.ml.exchange import train_together
 from estatelens.session import ship_library
 
+ROWS_PER_TASK = 250_000
+
 
 def _forward(x, w1, b1, w2, b2):
     h = np.maximum(x @ w1 + b1, 0.0)
@@ -76,51 +79,35 @@ class MLPRegressor:
     """Estimator with ``fit(df)`` on a ``features`` vector and a ``label`` column."""
 
     def __init__(self, hidden: int = 24, epochs: int = 30, lr: float = 0.05, batch: int = 32,
-                 seed: int = 42, decay: float = 0.6, decay_every: int = 10, labelCol: str = "label",
-                 partitions: int = 4):
+                 seed: int = 42, decay: float = 0.6, decay_every: int = 10, labelCol: str = "label"):
         self.hidden, self.epochs, self.lr, self.batch = hidden, epochs, lr, batch
-        self.partitions = partitions
         self.seed, self.decay, self.decay_every, self.labelCol = seed, decay, decay_every, labelCol
 
     def fit(self, df: DataFrame) -> MLPModel:
-        ship_library(df.sparkSession)
-        data = df.select(vector_to_array("features").alias("x"), F.col(self.labelCol).cast("double").alias("y"))
-        # Equal rows have equal places, so a seed fixes the result whatever the input's order.
-        place = F.xxhash64(F.lit(self.seed), "x", "y")
-        data = data.repartition(self.partitions, place).sortWithinPartitions(place, "y").cache()
-        p = len(data.first()["x"])
-        stats = data.select(F.posexplode("x").alias("i", "v"), "y").groupBy("i").agg(
-            F.avg("v").alias("m"), F.stddev_samp("v").alias("s")).orderBy("i").collect()
-        x_mean = np.array([r["m"] for r in stats])
-        x_sd = np.array([r["s"] if r["s"] else 1.0 for r in stats])
-        ys = data.agg(F.avg("y").alias("m"), F.stddev_samp("y").alias("s")).first()
-        y_mean, y_sd = ys["m"], (ys["s"] or 1.0)
-        rng = np.random.default_rng(self.seed)
-        h = self.hidden
-        theta = _pack(rng.normal(0, np.sqrt(2.0 / p), (p, h)), np.zeros(h),
-                      rng.normal(0, np.sqrt(2.0 / h), h), 0.0)
-        batch, seed = self.batch, self.seed
-        for epoch in range(self.epochs):
-            rate = self.lr * (self.decay ** (epoch // self.decay_every))
-            current = data.sparkSession.sparkContext.broadcast(theta)
-
-            def local_epoch(batches, epoch=epoch, rate=rate, current=current):
-                rng, n = np.random.default_rng([seed, epoch]), 0
-                w1, b1, w2, b2 = _unpack(np.array(current.value), p, h)
-                for pdf in batches:
-                    x = (np.stack(pdf["x"].to_numpy()) - x_mean) / x_sd
-                    y = (pdf["y"].to_numpy() - y_mean) / y_sd
-                    order, n = rng.permutation(len(y)), n + len(y)
-                    for s in range(0, len(y), batch):
-                        idx = order[s:s + batch]
-                        g = gradients(x[idx], y[idx], w1, b1, w2, b2)
-                        w1, b1, w2, b2 = w1 - rate * g[0], b1 - rate * g[1], w2 - rate * g[2], b2 - rate * g[3]
-                if n:
-                    yield pd.DataFrame({"n": [n], "theta": [_pack(w1, b1, w2, b2).tolist()]})
-
-            parts = data.mapInPandas(local_epoch, "n long, theta array<double>").collect()
-            total = sum(r["n"] for r in parts)
-            theta = sum(np.array(r["theta"]) * r["n"] for r in parts) / total
-            current.unpersist()
-        data.unpersist()
-        return MLPModel(theta, p, h, x_mean, x_sd, y_mean, y_sd)
+        s = self
+
+        def train(x, y, held, total, task):
+            data, p, h = np.column_stack([x, y]), x.shape[1], s.hidden
+            sums = total(np.stack([data.sum(axis=0), np.full(p + 1, float(len(y)))]))
+            n, mean = sums[1, 0], sums[0] / sums[1]
+            sd = np.sqrt(total(((data - mean) ** 2).sum(axis=0)) / max(1, n - 1))
+            sd[sd == 0] = 1.0
+            data = (data - mean) / sd
+            rng = np.random.default_rng(s.seed)
+            theta = _pack(rng.normal(0, np.sqrt(2.0 / p), (p, h)), np.zeros(h), rng.normal(0, np.sqrt(2.0 / h), h), 0.0)
+            for epoch in range(s.epochs):
+                rate = s.lr * (s.decay ** (epoch // s.decay_every))
+                w1, b1, w2, b2 = _unpack(theta, p, h)
+                order = np.random.default_rng([s.seed, epoch, task]).permutation(len(data))
+                for start in range(0, len(order), s.batch):
+                    rows = data[order[start:start + s.batch]]
+                    g = gradients(rows[:, :p], rows[:, p], w1, b1, w2, b2)
+                    w1, b1, w2, b2 = w1 - rate * g[0], b1 - rate * g[1], w2 - rate * g[2], b2 - rate * g[3]
+                theta = total(_pack(w1, b1, w2, b2) * len(data)) / n
+            yield pa.RecordBatch.from_arrays([pa.array([v]) for v in (theta, mean, sd)], names=["theta", "mean", "sd"])
+
+        found = train_together(df, train, "theta array<double>, mean array<double>, sd array<double>", ROWS_PER_TASK, s.seed,
+                               s.labelCol).first()
+        *x_mean, y_mean = found["mean"]
+        *x_sd, y_sd = found["sd"]
+        return MLPModel(found["theta"], len(x_mean), s.hidden, x_mean, x_sd, y_mean, y_sd)

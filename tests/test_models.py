@@ -155,16 +155,6 @@ def test_shapley_values_match_all_subsets(spark):
     assert np.allclose(shapley_batch(trees, x)[0], want, atol=1e-9)
 
 
-def test_early_stop_waits_for_its_patience(spark):
-    assert ev.best_round([5, 4, 4.5, 4.2, 3, 3.5, 3.5, 1], 3) == (8, False)
-    assert ev.best_round([5, 4, 4.5, 4.2, 3, 3.5, 3.5, 1], 2) == (2, True)
-    df, _, y = _data(spark, 300)
-    feats = VectorAssembler(inputCols=["a", "b", "c"], outputCol="features").transform(df)
-    model = ev.fit_family("boosted_early_stop", {"rounds": 12, "lr": 0.5, "max_depth": 3, "patience": 2}, feats, 3)
-    assert 1 < model.getNumTrees <= 12
-    assert ev.r2_of(model.transform(feats)) > 0.5
-
-
 def test_model_selection(spark):
     """Folds, grids and comparisons share one split; the best scores win."""
     root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
