@@ -115,3 +115,19 @@ def test_card_texts_come_through_whole(spark):
     from estatelens.operators.pages import extract_cards
     one, two = extract_cards(spark.createDataFrame([(1, html)], "page_id long, html string")).orderBy("pos").collect()
     assert (one["title"], len(one["description"]), two["title"]) == ("Vila 'Pod lipo' & vrt", 5000, "Hiša <2>")
+
+
+def test_cards_read_as_a_browser_does(spark):
+    # Made-up markup: nested lists, comments, scripts, left out end tags and all kinds of character references.
+    html = """<div itemprop=item><!-- <h6>hidden</h6> --><META itemprop=mainEntityOfPage content="https://x/1/?a=1&amp;b=2">
+      <a class="big url-title-m"><h2>Hi&scaron;a &#269;rna &#x10D;rta &amp;lt; 5 &lt; 6</h2></a>
+      <script>var a = "<p itemprop=description>no</p>";</script>
+      <p itemprop=description>One<br>two &copy&nbsp;three<div>not described</div>
+      <ul itemprop=disambiguatingDescription><li><img src="/velikost.svg"/>80 m&sup2;<ul><li>cellar<li>loft</ul><li>no image
+        <li><span><img data-src=LETO.svg></span>1990<li><img src=soba.png>3</ul>
+      <h6>100.000 &euro;</h6></div></div></div><h6>later</h6>
+      <div itemprop="item"><div class=property-details data-href='https://x/2'><span class=tipi>Vila</div><h6></h6>"""
+    one, two = pg.extract_cards(spark.createDataFrame([(1, html), (2, None), (3, "")], "page_id long, html string")).orderBy("pos").collect()
+    assert (one["url"], one["title"], one["description"]) == ("https://x/1/?a=1&b=2/", "Hiša črna črta &lt; 5 < 6", "One two © three")
+    assert (one["area_text"], one["year_text"], one["rooms"], one["price_text"]) == ("80 m² cellar loft", "1990", "3", "100.000 €")
+    assert (two["url"], two["building_type"], two["price_text"], two["title"]) == ("https://x/2/", "Vila", None, None)
