@@ -4,6 +4,7 @@ import itertools
 import os
 
 import numpy as np
+import pytest
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import functions as F
 
@@ -186,6 +187,24 @@ def test_saved_forest_is_reused_until_the_rows_change(spark, tmp_path):
     assert valued and all(r["band_low"] <= r["estimate"] <= r["band_high"] for r in valued)
 
 
+def test_unchanged_adverts_are_not_read_again(spark, tmp_path):
+    source = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    for name in ("adverts", "valuation_requests"):
+        table = spark.read.parquet(f"{source}/{name}.parquet")
+        (table.filter("seq % 5 != 0") if name == "adverts" else table).coalesce(2).write.parquet(f"{tmp_path}/{name}.parquet")
+    before = vj.value_with_forest(spark, str(tmp_path)).collect()
+    # The test spoils the stored rows, but neither the files' sizes nor their times: a read would fail.
+    for file in (tmp_path / "adverts.parquet").glob("*.parquet"):
+        stat, data = file.stat(), bytearray(file.read_bytes())
+        data[4:2000] = bytes(1996)
+        file.write_bytes(data)
+        os.utime(file, ns=(stat.st_atime_ns, stat.st_mtime_ns))
+        (file.parent / f".{file.name}.crc").unlink(missing_ok=True)
+    assert sorted(vj.value_with_forest(spark, str(tmp_path)).collect()) == sorted(before)
+    with pytest.raises(Exception):
+        spark.read.parquet(f"{tmp_path}/adverts.parquet").write.format("noop").mode("overwrite").save()
+
+
 def test_learning_curve_ends_after_patience(spark):
     root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
     train = ev.add_validation_slice(ev.split_features(mlq.model_rows_of(spark, root, "v2"), "v2").train)
