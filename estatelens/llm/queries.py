@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from estatelens.llm import (conversation_repair, embedding_dedup, hash_ring, language_id, line_dedup, maxent_lm, minhash,
-                            packing, simhash, source_mix, token_alignment, url_rules)
+                            packing, secret_scan, simhash, source_mix, token_alignment, url_rules)
 from estatelens.session import stage
 from estatelens.sources.tables import read_table
 
@@ -23,6 +23,14 @@ def near_duplicate_vectors(spark: SparkSession, root: str) -> DataFrame:
                         F.expr("id <=> component").alias("kept"))
 
 
+def found_secrets(documents: DataFrame, findings: DataFrame) -> DataFrame:
+    """Secrets in all documents by a forest trained on labelled findings; found strings appear as checksums."""
+    documents = documents.select("doc_id", "text", "source")
+    grams = stage(secret_scan.dictionary(documents), "dictionary")
+    found = secret_scan.scan_secrets(documents, secret_scan.fit_filter(findings, grams), grams)
+    return found.withColumn("found_sha256", F.sha2("found", 256)).drop("found")
+
+
 def repeated_lines(spark: SparkSession, root: str) -> DataFrame:
     """What each document loses when lines that three or more documents share stay in one of them only."""
     kept = line_dedup.drop_repeated_lines(read_table(spark, root, "documents").select("doc_id", "text"))

@@ -21,8 +21,9 @@ from estatelens.session import stage
 
 #: A value after a key-like name and = or :, up to its closing quote if it has one.  The first look back is cheap and fails nearly everywhere.
 _ASSIGNED = (r"""(?<=[=:\s"'])(?<=[=:]\s{0,4}["']?)(?<=(?i:pass|pwd|secret|token|key|auth|credential)[\w\-]{0,16}["']?\s{0,4}[=:]\s{0,4}["']?)"""
-             r"""(?:(?<=")[^"\r\n]{4,256}(?=")|(?<=')[^'\r\n]{4,256}(?=')|(?<!["'])[^\s"'][^\s"]{2,254}[^\s"'.,;:)\]}>])""")
+             r"""(?:(?<=")[^"\r\n]{4,}(?=")|(?<=')[^'\r\n]{4,}(?=')|(?<!["'])[^\s"'][^\s"]{2,}[^\s"'.,;:)\]}>])""")
 CANDIDATE = _ASSIGNED + r"|[A-Za-z0-9+/_\-]{16,}={0,2}"
+_MARK = "\0"
 DICTIONARY_WORDS = 20_000
 LONGEST_WORD = 24
 MOST_FINDINGS = 50_000
@@ -49,13 +50,16 @@ def candidates(documents: DataFrame, text_col: str = "text", path_col: str = "so
     Null and empty texts have no candidates; a missing path or neighbour is an empty string.
     """
     keep = keep or []
-    near = F.transform("_found", lambda x, i: F.struct(
-        (i + 1).alias("number"), x.alias("found"),
-        F.substring(F.get("_around", i), -CONTEXT, CONTEXT).alias("before"),
-        F.substring(F.get("_around", i + 1), 1, CONTEXT).alias("after")))
+    # The expression runs once over a text: it sets a mark on both sides of every candidate, so the pieces
+    # between marks are text, candidate, text, and so on.
+    marked = F.regexp_replace(F.translate(text_col, _MARK, " "), f"(?:{CANDIDATE})", f"{_MARK}$0{_MARK}")
+    piece = lambda i: F.get("_pieces", i)
+    near = F.transform(F.sequence(F.lit(1), F.size("_pieces") - 2, F.lit(2)), lambda i: F.struct(
+        ((i + 1) / 2).cast("int").alias("number"), piece(i).alias("found"),
+        F.substring(piece(i - 1), -CONTEXT, CONTEXT).alias("before"), F.substring(piece(i + 1), 1, CONTEXT).alias("after")))
     return (documents.select(*keep, F.coalesce(F.regexp_replace(F.lower(path_col), r"\d+", "#"), F.lit("")).alias("path"),
-                             F.regexp_extract_all(text_col, F.lit(CANDIDATE), F.lit(0)).alias("_found"),
-                             F.split(text_col, CANDIDATE, -1).alias("_around"))
+                             F.split(marked, _MARK, -1).alias("_pieces"))
+            .filter(F.size("_pieces") > 1)
             .select(*keep, "path", F.explode(near).alias("_one")).select(*keep, "path", "_one.*")
             .withColumn("word_before", F.regexp_extract(F.lower("before"), r"([\p{L}_]+)[^\p{L}_]*$", 1))
             .withColumn("word_after", F.regexp_extract(F.lower("after"), r"^[^\p{L}_]*([\p{L}_]+)", 1))
@@ -80,31 +84,37 @@ def add_features(found: DataFrame, grams: DataFrame) -> DataFrame:
 
 
 def fit_filter(findings: DataFrame, grams: DataFrame, text_col: str = "text", path_col: str = "source",
-               label_col: str = "is_secret", most: int = MOST_FINDINGS, seed: int = 7) -> PipelineModel:
+               label_col: str = "is_secret", most: int = MOST_FINDINGS, seed: int = 7) -> PipelineModel | None:
     """Train the forest on labelled findings: texts around one candidate each, their path and a boolean label.
 
     At most about ``most`` findings are used, chosen by a hash of their text.  Findings
-    without a label or without a candidate are left out.
+    without a label or without a candidate are left out; if none remains, there is no model.
     """
     n = findings.count()
     chosen = findings.filter(F.col(label_col).isNotNull()).filter(
         F.pmod(F.xxhash64(text_col), F.lit(1 << 30)) < int(min(1.0, most / max(n, 1)) * (1 << 30)))
     rows = candidates(chosen, text_col, path_col, [label_col]).filter("number = 1")
     rows = stage(add_features(rows, grams).withColumn("label", F.col(label_col).cast("double")), "findings")
+    if rows.isEmpty():
+        return None
     forest = RandomForestClassifier(numTrees=40, maxDepth=8, seed=seed, featureSubsetStrategy="0.4")
     hasher = FeatureHasher(inputCols=NUMBERS + NAMES, outputCol="features", numFeatures=256)
     return Pipeline(stages=[hasher, forest]).fit(rows)
 
 
-def scan_secrets(documents: DataFrame, model: PipelineModel, grams: DataFrame, id_col: str = "doc_id",
+def scan_secrets(documents: DataFrame, model: PipelineModel | None, grams: DataFrame, id_col: str = "doc_id",
                  text_col: str = "text", path_col: str = "source", threshold: float = 0.5) -> DataFrame:
     """Candidates that the forest takes for secrets, with their probability.
 
     Returns the id, ``number`` (the how-many-th candidate of the text), ``found``, ``size``,
-    ``word_before`` and ``probability``.
+    ``word_before`` and ``probability``.  Without a model nothing is taken for a secret.
     """
+    if model is None:
+        documents = documents.limit(0)
     found = stage(candidates(documents, text_col, path_col, [id_col]), "candidates")
-    scored = model.transform(add_features(found, grams))
-    return (scored.withColumn("probability", F.get(vector_to_array("probability"), F.lit(1)))
+    scored = add_features(found, grams)
+    scored = model.transform(scored) if model else scored.withColumn("probability", F.array(F.lit(0.0)))
+    chance = vector_to_array("probability") if model else F.col("probability")
+    return (scored.withColumn("probability", F.get(chance, F.lit(1)))
             .filter(F.col("probability") >= threshold)
             .select(id_col, "number", "found", F.col("size").cast("int").alias("size"), "word_before", "probability"))
