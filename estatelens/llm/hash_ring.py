@@ -9,6 +9,8 @@ the rows that the new shard takes.
 
 from __future__ import annotations
 
+from itertools import groupby
+
 import numpy as np
 import pandas as pd
 import xxhash
@@ -34,26 +36,32 @@ def capacities(rows: int, shards: int, slack: float = 0.0) -> list[int]:
     return [rows // shards + (s < rows % shards) for s in range(shards)]
 
 
-def place_arcs(counts: list[int], owners: list[int], room: list[int]) -> list[list[tuple[int, int]]]:
-    """Split each arc's rows among shards: [(shard, rows), ...] per arc, clockwise from its owner.
+def place_groups(groups: list[tuple[int, int, int]], owners: list[int], room: list[int]) -> list[list[tuple[int, int]]]:
+    """Deal groups of rows to shards: [(shard, rows), ...] for each entry (arc, rows of a group, groups).
 
-    All arcs first fill their owners; what is left then walks on clockwise.
+    Larger groups choose first.  All groups of a size go to the owner of their arc while it has room for a whole
+    one; those left walk on clockwise.  Only a group that fits nowhere is cut.
     """
-    room, placed, left = list(room), [], []
-    for n, owner in zip(counts, owners):
-        own = min(n, room[owner])
-        room[owner] -= own
-        placed.append([(owner, own)] if own else [])
-        left.append(n - own)
-    for arc, n in enumerate(left):
-        step = arc
-        while n:
-            step = (step + 1) % len(owners)
-            taken = min(n, room[owners[step]])
-            if taken:
-                room[owners[step]] -= taken
-                placed[arc].append((owners[step], taken))
-                n -= taken
+    room, placed = list(room), [[] for _ in groups]
+    order = sorted(range(len(groups)), key=lambda i: (-groups[i][1], groups[i][0]))
+
+    def give(i: int, shard: int, rows: int) -> int:
+        if rows:
+            room[shard] -= rows
+            placed[i].append((shard, rows))
+        return rows
+
+    for size, same in groupby(order, key=lambda i: groups[i][1]):
+        left = {i: groups[i][1] * groups[i][2] for i in same}
+        for i in left:
+            owner = owners[groups[i][0]]
+            left[i] -= give(i, owner, min(left[i], room[owner] // size * size))
+        for whole in (size, 1):
+            for i, rows in left.items():
+                clockwise = dict.fromkeys(owners[groups[i][0]:] + owners) if rows else ()
+                for shard in clockwise:
+                    rows -= give(i, shard, min(rows, room[shard] // whole * whole))
+                left[i] = rows
     return placed
 
 
@@ -61,12 +69,11 @@ def assign_shards(rows: DataFrame, key: str, tie: str, shards: int, slack: float
                   points: int = POINTS_PER_SHARD) -> DataFrame:
     """Add ``shard`` and ``slot`` (gapless from 0 within the shard) to every row.
 
-    Rows with equal ``key`` are neighbours on the ring and stay together unless a
-    shard fills up among them; ``tie`` orders them.  Without ``slack``, shard sizes
-    differ by at most one.  A null key is a key like any other.
+    Rows with equal ``key`` share a shard, unless no shard has room for all of them; ``tie`` orders
+    them.  Without ``slack``, shard sizes differ by at most one.  A null key is a key like any other.
 
-    Only one count per virtual node reaches the driver; each row finds its place
-    from its exact position on the ring, so one key may hold any share of the rows.
+    Only the number of groups per virtual node and group size reaches the driver; each row finds its
+    place from its exact position on the ring, so one key may hold any share of the rows.
     """
     ring = ring_points(shards, points)
     edges = np.array([p for p, _ in ring], dtype=np.int64)
@@ -75,14 +82,16 @@ def assign_shards(rows: DataFrame, key: str, tie: str, shards: int, slack: float
     def arc(place: pd.Series) -> pd.Series:
         return pd.Series(np.searchsorted(edges, place.to_numpy()).astype(np.int32))
 
-    ranked = with_position(rows.withColumn("_ring", F.xxhash64(key)), ["_ring", key, tie])
-    found = dict(ranked.groupBy(arc("_ring")).count().collect())
-    counts = [found.get(i, 0) for i in range(len(ring) + 1)]
+    placed = rows.withColumn("_ring", F.xxhash64(key))
+    alike = placed.groupBy("_ring").agg(F.count(F.lit(1)).alias("_alike"))
+    ranked = with_position(placed.join(alike, "_ring").withColumn("_arc", arc("_ring")), ["_arc", "_alike", "_ring", key, tie])
+    found = sorted((r["_arc"], r["_alike"], r["count"] // r["_alike"]) for r in ranked.groupBy("_arc", "_alike").count().collect())
     owners = [shard for _, shard in ring] + [ring[0][1]]  # the last arc wraps around to the first point
+    total = sum(size * n for _, size, n in found)
     filled, runs = [0] * shards, []
-    for parts in place_arcs(counts, owners, capacities(sum(counts), shards, slack)):
+    for parts in place_groups(found, owners, capacities(total, shards, slack)):
         for shard, n in parts:
             runs.append((n, shard, filled[shard]))
             filled[shard] += n
     return (follow_runs(ranked, runs, "shard", "slot").withColumn("shard", F.col("shard").cast("int"))
-            .drop("_ring", "position", "n_rows"))
+            .drop("_ring", "_arc", "_alike", "position", "n_rows"))

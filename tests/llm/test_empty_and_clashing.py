@@ -1,6 +1,7 @@
 """Empty tables, clashing column names and repeated rows."""
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from estatelens.llm import hash_ring, packing, queries
@@ -28,12 +29,24 @@ def test_stages_keep_columns_with_clashing_names(spark, tmp_path):
     assert corpus_pipeline.STAGES[-1][1](spark, docs, str(tmp_path)).count() >= docs.count()
 
 
-def test_new_shard_moves_little():
-    counts, owners = [10] * 512, [shard for _, shard in hash_ring.ring_points(8, 64)]
-    room = hash_ring.capacities(5120, 8, 0.25)
-    placed = hash_ring.place_arcs(counts, owners, room)
-    moved = sum(n for arc, parts in enumerate(placed) for shard, n in parts if shard != owners[arc])
-    assert all(sum(n for _, n in parts) == 10 for parts in placed) and moved < 0.1 * 5120
+def test_new_shard_moves_little(spark):
+    rows = spark.range(20_000).withColumn("key", F.col("id") % 15_000)
+    old, new = (hash_ring.assign_shards(rows, "key", "id", n).select("id", F.col("shard").alias(f"s{n}")) for n in (8, 9))
+    assert old.join(new, "id").filter("s8 != s9").count() < 0.3 * 20_000  # a ninth must move
+
+
+def test_equal_keys_share_a_shard(spark):
+    # Groups of 1 to 40 equal keys, null among them, and one group larger than a shard.
+    keys = [k for k in range(200) for _ in range(1 + k * k % 41)] + [None] * 30 + [-1] * 900
+    rows = spark.createDataFrame([(i, k, 1) for i, k in enumerate(keys)], "id long, key long, slot int").drop("slot")
+    found = hash_ring.assign_shards(rows, "key", "id", 8).collect()
+    slots, homes = {}, {}
+    for r in found:
+        slots.setdefault(r["shard"], []).append(r["slot"])
+        homes.setdefault(r["key"], set()).add(r["shard"])
+    assert len(found) == len(keys) and all(sorted(s) == list(range(len(s))) for s in slots.values())
+    assert max(map(len, slots.values())) - min(map(len, slots.values())) <= 1
+    assert {k for k, shards in homes.items() if len(shards) > 1} == {-1}
 
 
 def test_composition_uses_every_piece_once():
