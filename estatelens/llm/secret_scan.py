@@ -59,8 +59,9 @@ def candidates(documents: DataFrame, text_col: str = "text", path_col: str = "so
         F.substring(piece(i - 1), -CONTEXT, CONTEXT).alias("before"), F.substring(piece(i + 1), 1, CONTEXT).alias("after")))
     return (documents.select(*keep, F.coalesce(F.regexp_replace(F.lower(path_col), r"\d+", "#"), F.lit("")).alias("path"),
                              F.split(marked, _MARK, -1).alias("_pieces"))
-            .filter(F.size("_pieces") > 1)
-            .select(*keep, "path", F.explode(near).alias("_one")).select(*keep, "path", "_one.*")
+            # Texts without a candidate go after the explosion: a filter before it would run the expression again.
+            .select(*keep, "path", F.explode_outer(F.when(F.size("_pieces") > 1, near)).alias("_one"))
+            .filter("_one is not null").select(*keep, "path", "_one.*")
             .withColumn("word_before", F.regexp_extract(F.lower("before"), r"([\p{L}_]+)[^\p{L}_]*$", 1))
             .withColumn("word_after", F.regexp_extract(F.lower("after"), r"^[^\p{L}_]*([\p{L}_]+)", 1))
             .drop("before", "after"))
