@@ -12,6 +12,7 @@ failure stores the same rows once.  A single writer is assumed.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,11 +20,15 @@ from estatelens.plans.ingest import ingest_pages
 from estatelens.sources.sinks import append_listings
 
 
-def _stored(spark: SparkSession, path: str) -> DataFrame | None:
+def stored_urls(spark: SparkSession, path: str) -> DataFrame:
+    """What earlier micro-batches stored.  Only a missing folder counts as none: any other read error stops the stream."""
+    schema = "seq long, url string, run_id string"
     try:
-        return spark.read.parquet(path)
-    except Exception:
-        return None
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
 
 
 def start_ingest_stream(spark: SparkSession, landing: str, schema, base_master: DataFrame, out_path: str,
@@ -38,10 +43,8 @@ def start_ingest_stream(spark: SparkSession, landing: str, schema, base_master:
 
     def process(batch: DataFrame, batch_id: int) -> None:
         run = f"stream-{batch_id:06d}"
-        done = _stored(spark, out_path)
-        known = base_master.select("seq", "url")
-        if done is not None:
-            known = known.unionByName(done.filter(F.col("run_id") != run).select("seq", "url"))
+        done = stored_urls(spark, out_path).filter(F.col("run_id") != run)
+        known = base_master.select("seq", "url").unionByName(done.select("seq", "url"))
         new = ingest_pages(batch, known, regions, categories, run)
         append_listings(new, out_path)
 

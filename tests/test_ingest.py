@@ -2,6 +2,7 @@
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from estatelens.operators import crawl as cr
@@ -78,3 +79,16 @@ def test_stream_restart_equals_batch(spark):
     batch = sorted(tuple(r) for r in ingest_result_pages(spark, root).select(*cols).collect())
     stream = sorted(tuple(r) for r in spark.read.parquet(out).select(*cols).collect())
     assert stream == batch and len(batch) > 0
+
+
+def test_stream_takes_only_a_missing_master_for_an_empty_one(spark, tmp_path):
+    from estatelens.streaming.ingest_stream import stored_urls
+    assert stored_urls(spark, f"{tmp_path}/none").count() == 0
+    rows = spark.createDataFrame([(1, "https://x/1/", "r1")], "seq long, url string, run_id string")
+    rows.write.partitionBy("run_id").parquet(f"{tmp_path}/master")
+    assert stored_urls(spark, f"{tmp_path}/master").collect() == rows.collect()
+    # The test puts a file there that cannot be read: the stream has to stop, not to store known adverts again.
+    (tmp_path / "master" / "run_id=r2").mkdir()
+    (tmp_path / "master" / "run_id=r2" / "part-0.parquet").write_bytes(b"not a table")
+    with pytest.raises(Exception):
+        stored_urls(spark, f"{tmp_path}/master").collect()
