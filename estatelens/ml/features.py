@@ -115,6 +115,20 @@ class FeatureModel:
             scalars["place_default"] = tables["place_code"].count() // 2
         return cls(profile, scalars, tables, as_of_year)
 
+    @classmethod
+    def from_lookups(cls, lookups: DataFrame, medians: DataFrame) -> "FeatureModel":
+        """The ``valuation`` pipeline from the tables saved for comparables, which hold all that :meth:`fit` would learn."""
+        types, places = (lookups.filter(F.col("tier") == tier) for tier in ("type", "place"))
+        overall, middle = lookups.filter("tier = 'all'").first(), medians.first()
+        names = {"area_m2": "area", "land_m2": "land", "year_built": "year", "rooms_n": "rooms", "energy": "energy"}
+        scalars = {"medians": {c: float(middle[name] or 0.0) for c, name in names.items()},
+                   "type_default": types.count() // 2, "place_default": places.count() // 2,
+                   "type_index_fallback": overall["median_ppm"] if overall and overall["median_ppm"] is not None else 2000.0}
+        tables = {"type_code": types.select("building_type", F.col("price_code").alias("type_code")),
+                  "place_code": places.select("place", F.col("price_code").alias("place_code")),
+                  "type_index": types.select("building_type", F.col("median_ppm").alias("type_index"))}
+        return cls("valuation", scalars, tables)
+
     def transform(self, df: DataFrame) -> DataFrame:
         out = prepare(df)
         s = self.scalars

@@ -12,6 +12,7 @@ from estatelens.ml import estimators as est
 from estatelens.ml import evaluation as ev
 from estatelens.ml import linear as ln
 from estatelens.ml.explain import node_tables, shapley_batch
+from estatelens.ml.features import FeatureModel
 from estatelens.ml.metrics import regression_metrics
 from estatelens.ml.mlp import MLPRegressor, _pack, _unpack, gradients
 from estatelens.operators.forest_valuation import per_tree_predictions
@@ -187,6 +188,16 @@ def test_saved_forest_is_reused_until_the_rows_change(spark, tmp_path):
     assert valued and all(r["band_low"] <= r["estimate"] <= r["band_high"] for r in valued)
 
 
+def test_lookups_hold_what_the_valuation_features_learn(spark):
+    root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    train = vj.stage(vj.training_rows(spark.read.parquet(f"{root}/adverts.parquet"), vj.ROW_COLUMNS), "training")
+    fitted = FeatureModel.fit(train, "valuation")
+    looked_up = FeatureModel.from_lookups(vj.stage(vj.vl.valuation_lookups(train), "lookups"), vj.vl.training_medians(train))
+    assert looked_up.scalars == fitted.scalars
+    rows = [{r["seq"]: r["features"] for r in m.transform(train).select("seq", "features").collect()} for m in (fitted, looked_up)]
+    assert rows[0] == rows[1]
+
+
 def test_unchanged_adverts_are_not_read_again(spark, tmp_path):
     source = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
     for name in ("adverts", "valuation_requests"):
