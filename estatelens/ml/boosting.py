@@ -28,6 +28,8 @@ from estatelens.session import ship_library
 
 #: Rows of one task; each takes about 30 bytes and a byte or two per feature.
 ROWS_PER_TASK = 4_000_000
+#: Rows from which the bins are read.
+BIN_ROWS = 200_000
 ROUNDS = pa.schema([("round", pa.int32()), ("fit_mse", pa.float64()), ("held_mse", pa.float64()), ("feature", pa.list_(pa.int32())),
                     ("threshold", pa.list_(pa.float64())), ("below", pa.list_(pa.int32())), ("value", pa.list_(pa.float64()))])
 
@@ -169,11 +171,19 @@ class BoostedTreesModel:
         return cls(*first["threshold"], [Tree(*map(np.array, (t["feature"], t["threshold"], t["below"], t["value"]))) for t in trees])
 
 
-def bin_edges(df: DataFrame, n_features: int, bins: int) -> list[np.ndarray]:
-    """Upper ends of each feature's bins: its values, or quantiles if it has more values than bins."""
-    columns = df.select(*(vector_to_array("features")[i].alias(f"f{i}") for i in range(n_features)))
-    found = columns.approxQuantile(columns.columns, [i / bins for i in range(1, bins + 1)], 0.2 / bins)
-    return [np.unique(column)[:-1] for column in found]
+def bin_edges(df: DataFrame, bins: int, most: int = BIN_ROWS) -> list[np.ndarray]:
+    """Upper ends of each feature's bins: its values, or quantiles if it has more values than bins.
+
+    They are read from about ``most`` rows, chosen by a hash of their features, so the same rows give the same
+    bins however they are partitioned.  The trees themselves learn from all rows.
+    """
+    features = df.select(vector_to_array("features").alias("x"))
+    share = min(1.0, most / max(1, features.count()))
+    rows = features.filter(F.pmod(F.xxhash64("x"), F.lit(1 << 30)) < int(share * (1 << 30))).toArrow().column("x").combine_chunks()
+    columns = rows.flatten().to_numpy().reshape(len(rows), -1).T
+    points = np.arange(1, bins + 1) / bins
+    found = [np.unique(column) for column in columns]
+    return [(v if len(v) <= bins else np.unique(np.quantile(c, points, method="inverted_cdf")))[:-1] for v, c in zip(found, columns)]
 
 
 def fit_boosted(train: DataFrame, params: BoostingParams, seed: int = 42) -> tuple[BoostedTreesModel, list[tuple[float, float]]]:
@@ -185,10 +195,9 @@ def fit_boosted(train: DataFrame, params: BoostingParams, seed: int = 42) -> tup
     """
     held = F.col("is_valid") if "is_valid" in train.columns else F.lit(False)
     fitted = train.filter(~held)
-    first = fitted.select("features").first()
-    if first is None:
+    if fitted.isEmpty():
         raise ValueError("there are no rows to train on")
-    edges = bin_edges(fitted, first[0].size, params.bins)
+    edges = bin_edges(fitted, params.bins)
     p = params
 
     def boost(x, y, held, total, task):

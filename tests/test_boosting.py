@@ -80,6 +80,14 @@ def test_training_stops_after_its_patience(spark, tmp_path):
     assert again == model.transform(df).select("prediction").collect()
 
 
+def test_bins_do_not_depend_on_partitions(spark):
+    df, x, _ = _data(spark, 500)
+    for bins in (64, 7):
+        few, many = (boosting.bin_edges(df.repartition(n), bins) for n in (1, 7))
+        assert all(np.array_equal(a, b) and len(a) < bins for a, b in zip(few, many))
+    assert np.array_equal(boosting.bin_edges(df, 64)[0], np.unique(x[:, 0])[:-1])
+
+
 def test_no_rows(spark):
     df, _, _ = _data(spark, 3)
     with pytest.raises(ValueError):
