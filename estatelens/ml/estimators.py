@@ -6,20 +6,36 @@
 
 Boosted trees (boosting.py) and the ReLU network (mlp.py) are trained by this package itself.
 
-Trees bin continuous features; ``maxBins`` is raised so that small integer
-codes are split exactly as a sort-based learner would.
+Trees bin continuous features.  ``bins_for`` gives codes and other whole numbers a bin
+per value, so they are split exactly as a sort-based learner would.
 """
 
 from __future__ import annotations
 
 import math
 
+from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import DecisionTreeRegressor, LinearRegression, RandomForestRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Bins per continuous feature.
+# Bins per continuous feature, and the most that whole numbers can ask for: a node's statistics
+# take 24 bytes a bin and feature.
 MAX_BINS = 128
+MOST_BINS = 1 << 12
+
+
+def bins_for(feats: DataFrame) -> int:
+    """Bins that keep all values of every whole-number feature apart.
+
+    Features with fractions, or whole numbers over a span of ``MOST_BINS`` or more, do not count:
+    they are cut at quantiles, into as many bins as the others need.
+    """
+    values = feats.select(F.posexplode(vector_to_array("features")).alias("feature", "value"))
+    spans = (values.groupBy("feature")
+             .agg((F.max("value") - F.min("value") + 1).alias("span"), F.bool_and(F.col("value") == F.rint("value")).alias("whole")))
+    widest = spans.filter(F.col("whole") & (F.col("span") < MOST_BINS)).agg(F.max("span")).first()[0]
+    return max(MAX_BINS, int(widest or 0) + 1)
 
 
 class RidgeEstimator:
@@ -39,14 +55,15 @@ class RidgeEstimator:
                                 regParam=reg, elasticNetParam=0.0, standardization=False).fit(df)
 
 
-def tree(max_depth: int = 5, seed: int = 42, label: str = "label"):
+def tree(max_depth: int = 5, seed: int = 42, label: str = "label", bins: int = MAX_BINS):
     return DecisionTreeRegressor(featuresCol="features", labelCol=label, maxDepth=max_depth,
-                                 minInstancesPerNode=2, maxBins=MAX_BINS, seed=seed)
+                                 minInstancesPerNode=2, maxBins=bins, seed=seed)
 
 
-def forest(n_trees: int = 20, max_depth: int = 5, n_features: int = 7, seed: int = 42, label: str = "label"):
+def forest(n_trees: int = 20, max_depth: int = 5, n_features: int = 7, seed: int = 42, label: str = "label",
+           bins: int = MAX_BINS):
     per_split = str(max(1, int(math.floor(math.sqrt(n_features)))))
     return RandomForestRegressor(featuresCol="features", labelCol=label, numTrees=n_trees, maxDepth=max_depth,
-                                 minInstancesPerNode=2, featureSubsetStrategy=per_split, maxBins=MAX_BINS,
+                                 minInstancesPerNode=2, featureSubsetStrategy=per_split, maxBins=bins,
                                  bootstrap=True, seed=seed)
 

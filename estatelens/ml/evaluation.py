@@ -33,13 +33,13 @@ GRIDS = {
 }
 
 
-def make_estimator(family: str, params: dict, n_features: int, seed: int = 42):
+def make_estimator(family: str, params: dict, n_features: int, seed: int = 42, bins: int = est.MAX_BINS):
     if family in ("ols", "ridge"):
         return est.RidgeEstimator(params.get("alpha", 0.0 if family == "ols" else 1.0))
     if family == "tree":
-        return est.tree(params.get("max_depth", 5), seed)
+        return est.tree(params.get("max_depth", 5), seed, bins=bins)
     if family == "forest":
-        return est.forest(params.get("n_trees", 20), params.get("max_depth", 5), n_features, seed)
+        return est.forest(params.get("n_trees", 20), params.get("max_depth", 5), n_features, seed, bins=bins)
     if family == "mlp":
         from estatelens.ml.mlp import MLPRegressor
         return MLPRegressor(hidden=params.get("hidden", 24), epochs=params.get("epochs", 30),
@@ -89,7 +89,8 @@ def fit_family(family: str, params: dict, train_feat: DataFrame, n_features: int
     if family in BOOSTED:
         settings = BoostingParams(**BOOSTED[family] | params)
         return fit_boosted(add_validation_slice(train_feat) if settings.patience else train_feat, settings, seed)[0]
-    return make_estimator(family, params, n_features, seed).fit(train_feat)
+    bins = est.bins_for(train_feat) if family in ("tree", "forest") else est.MAX_BINS
+    return make_estimator(family, params, n_features, seed, bins).fit(train_feat)
 
 
 def r2_of(pred: DataFrame, label: str = "label") -> float:

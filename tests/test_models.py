@@ -63,6 +63,23 @@ def test_forest_is_mean_of_trees_and_shap_adds_up(spark):
     assert np.allclose(base + phi.sum(axis=1), preds, atol=1e-9)
 
 
+def test_tree_tries_every_threshold_between_codes(spark):
+    rng = np.random.default_rng(3)
+    code = rng.permutation(np.r_[np.arange(900), rng.integers(0, 900, 2100)]).astype(float)
+    y = np.where(code < 413, 0.0, 1.0) + rng.normal(scale=0.05, size=len(code))
+    rows = spark.createDataFrame([(a, b, float(c)) for a, b, c in zip(code.tolist(), rng.normal(size=len(code)).tolist(), y)],
+                                 "code double, other double, label double")
+    feats = VectorAssembler(inputCols=["code", "other"], outputCol="features").transform(rows)
+    model = ev.fit_family("tree", {"max_depth": 1}, feats, 2)
+
+    def error(cut):
+        return sum(((part - part.mean()) ** 2).sum() for part in (y[code <= cut], y[code > cut]))
+
+    best = min((c + 0.5 for c in range(1, 898)), key=error)
+    split = model._java_obj.rootNode().split()
+    assert (split.featureIndex(), split.threshold()) == (0, best)
+
+
 def test_mlp_gradients_match_finite_differences():
     rng = np.random.default_rng(0)
     p, h = 3, 4
