@@ -10,10 +10,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from estatelens.operators import price_history as ph
 from estatelens.operators import trends as tr
-from estatelens.operators.listings import first_seen, market_price_per_m2, market_rows
+from estatelens.operators.crawl import latest_run
+from estatelens.operators.drift import feature_drift
+from estatelens.operators.listings import first_seen, market_price_per_m2, market_rows, model_rows
+from estatelens.operators.price_index import constant_quality_index
+from estatelens.operators.ranking import with_position
 from estatelens.plans.crawl_queries import USABLE_PAGES_SQL
 from estatelens.plans.sql_common import BASE_ROWS_SQL, canon_url, label, with_ctes
+from estatelens.session import scratch_path
 from estatelens.sources.tables import adverts, category_codes, page_log, region_codes
 
 
@@ -160,3 +166,67 @@ j AS (SELECT seq, url, price, ppm, CASE WHEN tp.n > 0 THEN 'type_place' WHEN t.n
       FROM cur LEFT JOIN tp ON cur.category = tp.category AND cur.bt = tp.bt AND cur.place = tp.place
       LEFT JOIN t ON cur.category = t.category AND cur.bt = t.bt JOIN c ON cur.category IS NOT DISTINCT FROM c.category)
 SELECT *, 100 * (ppm - comp_ppm) / comp_ppm AS gap_pct FROM j WHERE 100 * (ppm - comp_ppm) / comp_ppm <= -20"""
+
+
+def price_history(spark: SparkSession, root: str) -> DataFrame:
+    """The periods during which each advert stood at one price, to read the market as of any date.
+
+    The earlier runs are stored first, and the latest run is then added to the stored history.
+    """
+    rows, path = adverts(spark, root).select("url", "scraped_at", "seq", "price", "run_id"), scratch_path(spark, "price-history")
+    newest = F.col("run_id").eqNullSafe(F.lit(latest_run(rows).first()["run_id"]))
+    for part in (~newest, newest):
+        ph.add_to_price_history(rows.filter(part), path)
+    return ph.read_price_history(spark, path)
+
+
+PRICE_HISTORY_SQL = f"""
+WITH s AS (SELECT {canon_url('url')} AS url, scraped_at, seq, CASE WHEN NOT isnan(price) THEN price END AS price FROM adverts),
+t AS (SELECT * FROM s WHERE url IS NOT NULL QUALIFY row_number() OVER (PARTITION BY url, scraped_at ORDER BY seq DESC) = 1),
+b AS (SELECT *, row_number() OVER w AS i, lag(price) OVER w AS before FROM t WINDOW w AS (PARTITION BY url ORDER BY scraped_at)),
+g AS (SELECT *, count(*) FILTER (WHERE i = 1 OR price IS DISTINCT FROM before) OVER (PARTITION BY url ORDER BY scraped_at) AS no FROM b),
+p AS (SELECT url, no, min(scraped_at) AS valid_from, any_value(price) AS price, count(*) AS sightings FROM g GROUP BY url, no)
+SELECT url, valid_from, lead(valid_from) OVER (PARTITION BY url ORDER BY no) AS valid_to, price, sightings FROM p"""
+
+
+def hedonic_price_index(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly price index of sale adverts that a changed mix of regions, categories and sizes does not move."""
+    rows = first_seen(adverts(spark, root), ["seq", "region", "category", "deal", "price", "area_m2", "scraped_at"])
+    return constant_quality_index(rows.filter("deal = 'sale' and price > 5000 and price < 5000000 and area_m2 > 0 and area_m2 < 5000"))
+
+
+# Share of the adverts, oldest first, that count as known to a model.
+OLD_SHARE = 0.8
+DRIFT_NUMBERS = ["price", "area_m2", "land_m2", "year_built"]
+DRIFT_LABELS = ["region", "category", "building_type", "place"]
+
+
+def training_data_drift(spark: SparkSession, root: str) -> DataFrame:
+    """How far the newest fifth of the adverts has moved, per feature, from the older ones, to decide when to retrain."""
+    columns = ["seq", "scraped_at", "region", "category", "building_type", "municipality", "location", *DRIFT_NUMBERS]
+    ranked = with_position(model_rows(adverts(spark, root), columns), ["scraped_at", "seq"])
+    rows = ranked.withColumn("is_old", F.col("position") <= F.floor(F.col("n_rows") * OLD_SHARE))
+    return feature_drift(rows, DRIFT_NUMBERS, DRIFT_LABELS)
+
+
+TRAINING_DATA_DRIFT_SQL = with_ctes(BASE_ROWS_SQL + f""",
+m AS (SELECT price, CASE WHEN area_m2 < 5000 THEN area_m2 END AS area_m2, land_m2,
+             CASE WHEN year_built > 1900 THEN year_built END AS year_built, {label('region')} AS region,
+             {label('category')} AS category, {label('building_type')} AS building_type,
+             coalesce({label('municipality')}, {label('location')}) AS place,
+             row_number() OVER (ORDER BY scraped_at, seq) <= floor(count(*) OVER () * 0.8) AS is_old
+      FROM base WHERE price > 5000 AND price < 5000000),
+f AS ({' UNION ALL '.join([f"SELECT '{c}' AS feature, is_old, CASE WHEN NOT isnan({c}::DOUBLE) THEN {c}::DOUBLE END AS num, NULL AS txt FROM m" for c in DRIFT_NUMBERS]
+                          + [f"SELECT '{c}', is_old, NULL, {c} FROM m" for c in DRIFT_LABELS])}),
+r AS (SELECT feature, num, row_number() OVER (PARTITION BY feature ORDER BY num) - 1 AS pos, count(*) OVER (PARTITION BY feature) AS m
+      FROM f WHERE is_old AND num IS NOT NULL),
+c AS (SELECT feature, list(num) AS cuts FROM r JOIN range(1, 10) t(k) ON pos = k * m // 10 GROUP BY feature),
+b AS (SELECT feature, CASE WHEN num IS NULL THEN txt ELSE len(list_filter(cuts, lambda x: x <= num))::VARCHAR END AS bin,
+             count(*) FILTER (WHERE is_old) AS o, count(*) FILTER (WHERE NOT is_old) AS n
+      FROM f LEFT JOIN c USING (feature) GROUP BY ALL),
+s AS (SELECT *, sum(o) OVER w AS n_old, sum(n) OVER w AS n_new, o / n_old AS p, n / n_new AS q, (p + q) / 2 AS r
+      FROM b WINDOW w AS (PARTITION BY feature))""", f"""
+SELECT feature, n_old::BIGINT AS n_old, n_new::BIGINT AS n_new,
+       sum(CASE WHEN p > 0 THEN p * log2(p / r) ELSE 0 END + CASE WHEN q > 0 THEN q * log2(q / r) ELSE 0 END) / 2 AS drift,
+       CASE WHEN feature IN {tuple(DRIFT_LABELS)} THEN coalesce(sum(q) FILTER (WHERE o = 0 AND bin IS NOT NULL), 0) END AS unseen_share
+FROM s GROUP BY feature, n_old, n_new""")
