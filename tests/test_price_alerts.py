@@ -21,3 +21,14 @@ def test_restarts_and_replays_add_no_alert(spark, tmp_path):
         for _ in range(2):
             pa.start_price_alerts(stream(landing), out, f"{tmp_path}/progress").awaitTermination()
     assert_same_rows(spark.read.schema(pa.ALERTS).parquet(f"{out}/alerts").drop("batch"), duck(root), pa.PRICE_DROP_ALERTS_SQL)
+
+
+def test_late_sightings_are_compared_with_their_neighbours(spark, tmp_path):
+    """Later sightings arrive first; the alerts end up as if all had come in order."""
+    root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    rows, landing, out = read_table(spark, root, "adverts"), f"{tmp_path}/in", f"{tmp_path}/out"
+    for part in (2, 0, 1):
+        rows.filter(rows["seq"] % 3 == part).write.mode("append").parquet(landing)
+        pa.start_price_alerts(spark.readStream.schema(rows.schema).parquet(landing), out, f"{tmp_path}/progress").awaitTermination()
+    assert_same_rows(pa.read_alerts(spark, out), duck(root), pa.PRICE_DROP_ALERTS_SQL)
+    assert spark.read.schema(pa.ALERTS).parquet(f"{out}/alerts").filter("drop_pct is null").count() > 0
