@@ -40,6 +40,7 @@ TASK_BYTES = 64 << 20
 STEP = 0.15
 BATCH = 8192
 END = np.uint64(0x5E0F7E875E0F7E87)
+_ONES = np.ones(BRANCHES, np.float32)
 _START = np.uint64(0x51A7751A7751A775)
 _SALTS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x27D4EB2F165667C5], np.uint64)
 
@@ -137,11 +138,16 @@ class Weights:
 
     def _scores(self, found: np.ndarray, node: np.ndarray, prior: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         mixed = (found ^ (node.astype(np.uint64) * _SALTS[1])[:, None]) * _SALTS[0]
-        rows = ((mixed ^ (mixed >> np.uint64(32))) * _SALTS[3]) >> self.shift
-        scores = prior[node]
+        rows = (((mixed ^ (mixed >> np.uint64(32))) * _SALTS[3]) >> self.shift).view(np.int64)
+        scores = prior.take(node, axis=0)
         for k in range(rows.shape[1]):
-            scores += self.table[rows[:, k]]
-        scores -= scores.max(1, keepdims=True)
+            scores += self.table.take(rows[:, k], axis=0)
+        # Folding halves is several times faster than a maximum over so short an axis.
+        most = scores
+        while most.shape[1] > 1:
+            half = most.shape[1] // 2
+            most = np.maximum(most[:, :half], most[:, half:])
+        scores -= most
         return rows, scores
 
     def log10(self, found: np.ndarray, ways: Choices, prior: np.ndarray) -> np.ndarray:
@@ -150,7 +156,7 @@ class Weights:
         for at in range(0, len(out), BATCH):
             part = slice(at, at + BATCH)
             scores = self._scores(found[ways.token[part]], ways.node[part], prior)[1]
-            out[part] = scores[np.arange(len(scores)), ways.branch[part]] - np.log(np.exp(scores).sum(1))
+            out[part] = scores[np.arange(len(scores)), ways.branch[part]] - np.log(np.exp(scores) @ _ONES)
         return np.bincount(ways.token, out, minlength=len(found)) / np.log(10)
 
     def train(self, found: np.ndarray, ways: Choices, prior: np.ndarray, past: np.ndarray, rng: np.random.Generator) -> None:
@@ -160,15 +166,22 @@ class Weights:
             part = order[at:at + BATCH]
             rows, slope = self._scores(found[ways.token[part]], ways.node[part], prior)
             np.exp(slope, out=slope)
-            slope /= slope.sum(1, keepdims=True)
+            slope *= (1 / (slope @ _ONES))[:, None]
             slope[np.arange(len(part)), ways.branch[part]] -= 1
             # Row and place share one number, so a plain sort brings equal rows together.
-            pairs = np.sort((rows << np.uint64(16) | np.arange(len(part), dtype=np.uint64)[:, None]).ravel())
-            rows = (pairs >> np.uint64(16)).astype(np.int64)
+            pairs = np.sort((rows << 16 | np.arange(len(part))[:, None]).ravel())
+            rows, place = pairs >> 16, pairs & 0xFFFF
             first = np.flatnonzero(np.concatenate([[True], rows[1:] != rows[:-1]]))
-            sums, rows = np.add.reduceat(slope[(pairs & np.uint64(0xFFFF)).astype(np.int64)], first, axis=0), rows[first]
-            past[rows] += np.einsum("ij,ij->i", sums, sums) / BRANCHES
-            self.table[rows] -= STEP * sums / np.sqrt(1 + past[rows])[:, None]
+            times = np.diff(first, append=len(rows))
+            sums, often = slope.take(place[first], axis=0), np.flatnonzero(times > 1)
+            if len(often):  # most rows come once in a batch and need no adding up
+                again = np.repeat(times > 1, times)
+                sums[often] = np.add.reduceat(slope.take(place[again], axis=0), np.cumsum(times[often]) - times[often], axis=0)
+            rows = rows[first]
+            squares = past.take(rows) + np.einsum("ij,ij->i", sums, sums) / BRANCHES
+            past[rows] = squares
+            sums *= (STEP / np.sqrt(1 + squares))[:, None]
+            self.table[rows] = self.table.take(rows, axis=0) - sums
 
 
 def count_words(texts: DataFrame) -> DataFrame:
