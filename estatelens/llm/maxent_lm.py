@@ -15,16 +15,17 @@ their weights are averaged row by row on the executors.
 
 from __future__ import annotations
 
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from estatelens.llm.frequent import most_frequent
 from estatelens.llm.words import Words, find_words, slices
-from estatelens.session import ship_library, stage
+from estatelens.session import release_scratch, scratch_path, ship_library, stage
 
 KNOWN_WORDS = 1 << 17
 BRANCHES = 16
@@ -235,6 +236,18 @@ def weight_rows(vocabulary: int) -> int:
     return 1 << min(max(vocabulary.bit_length(), LEAST_BITS), MOST_BITS)
 
 
+@contextmanager
+def _freed_shuffles(spark: SparkSession):
+    """Let Spark delete the shuffle files of every write as soon as it is done; each frame is written only once here."""
+    key = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(key, None)
+    spark.conf.set(key, "true")
+    try:
+        yield
+    finally:
+        spark.conf.unset(key) if before is None else spark.conf.set(key, before)
+
+
 def _average(batches):
     """Mean of each block's weights over all tasks, row by row, weighted by their squared slopes; NaN where no task came."""
     sums: dict[int, list[np.ndarray]] = {}
@@ -254,7 +267,8 @@ def _fit(texts: DataFrame, vocabulary: Vocabulary) -> np.ndarray:
     spark = texts.sparkSession
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     tasks = max(LEAST_TASKS, -(-size // TASK_BYTES))
-    texts = stage(texts.select("text", F.pmod(F.xxhash64("id"), F.lit(ROUNDS)).alias("turn")).repartition(tasks), "fit")
+    with _freed_shuffles(spark):
+        texts = stage(texts.select("text", F.pmod(F.xxhash64("id"), F.lit(ROUNDS)).alias("turn")).repartition(tasks), "fit")
     words = spark.sparkContext.broadcast(vocabulary)
     table = np.zeros((weight_rows(vocabulary.size), BRANCHES), np.float16)
     for turn in range(ROUNDS):
@@ -276,9 +290,13 @@ def _fit(texts: DataFrame, vocabulary: Vocabulary) -> np.ndarray:
 
         steps = texts.filter(F.col("turn") == turn).select("text").mapInArrow(improve, "block long, past binary, weights binary")
         mean = steps.repartition(min(tasks, len(table) // BLOCK), "block").mapInArrow(_average, "block long, weights binary")
-        for block, packed in mean.toLocalIterator():
+        path = scratch_path(spark, "weights")
+        with _freed_shuffles(spark):
+            mean.write.parquet(path)
+        for block, packed in spark.read.schema(mean.schema).parquet(path).toLocalIterator():
             new, old = np.frombuffer(packed, np.float16).reshape(BLOCK, BRANCHES), table[block * BLOCK:(block + 1) * BLOCK]
             np.copyto(old, new, where=~np.isnan(new))
+        release_scratch(spark, [path])
         shared.destroy()
     return table
 
