@@ -1,6 +1,7 @@
 """Boosted trees against closed forms and plain searches, and training spread over tasks."""
 
 import os
+import time
 
 import numpy as np
 import pytest
@@ -69,6 +70,17 @@ def test_tasks_together_fit_what_one_fits(spark, monkeypatch):
     assert min(scores) > 0.5 and abs(scores[0] - scores[1]) < 0.15
 
 
+def test_rounds_over_many_tasks_are_short(spark, monkeypatch):
+    df, _, _ = _data(spark, 400)
+    monkeypatch.setattr(boosting, "ROWS_PER_TASK", 60)
+    took = []
+    for rounds in (1, 9):
+        start = time.monotonic()
+        assert len(fit_boosted(df, BoostingParams(rounds=rounds, max_depth=6, **ALL))[0].trees) == rounds
+        took.append(time.monotonic() - start)
+    assert took[1] - took[0] < 8 * 3  # a level that waits for a barrier takes a second, so a round took seven
+
+
 def test_training_stops_after_its_patience(spark, tmp_path):
     df, _, _ = _data(spark, 300)
     held = evaluation.add_validation_slice(df.withColumn("seq", df["a"] * 1000 + df["b"]))
