@@ -93,6 +93,16 @@ def test_sums_of_one_node():
     assert np.allclose(tables.reshape(2, 3, 9), want) and np.allclose(squares, [(rest ** 2).sum(), 0])
 
 
+def test_early_stop_over_many_tasks(spark, monkeypatch):
+    df, _, _ = _data(spark, 300)
+    held = evaluation.add_validation_slice(df.withColumn("seq", df["a"] * 1000 + df["b"]))
+    p = BoostingParams(rounds=40, lr=0.5, max_depth=3, patience=3, **ALL)
+    alone = fit_boosted(held, p)[1]
+    monkeypatch.setattr(boosting, "ROWS_PER_TASK", 60)
+    monkeypatch.setattr(boosting, "TREES_PER_CHECKPOINT", 2)
+    assert np.allclose(fit_boosted(held, p)[1], alone)
+
+
 def test_training_stops_after_its_patience(spark, tmp_path):
     df, _, _ = _data(spark, 300)
     held = evaluation.add_validation_slice(df.withColumn("seq", df["a"] * 1000 + df["b"]))
