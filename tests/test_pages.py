@@ -2,6 +2,7 @@
 
 import random
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from estatelens.operators import pages as pg
@@ -45,6 +46,16 @@ def test_cards(spark):
     assert two["pos"] == 3 and two["title"] == "KRANJ, ob reki" and two["price_meta"] is None
 
 
+def test_cards_of_a_large_batch_come_in_parts():
+    n = 2 * pg.PAGES_AT_ONCE + 3
+    batch = pa.RecordBatch.from_pydict({"page_id": list(range(n)), "html": [PAGE] * (n - 1) + [None]})
+    parts = list(pg._parse_pages(iter([batch])))
+    assert [part.num_rows for part in parts] == [pg.PAGES_AT_ONCE, pg.PAGES_AT_ONCE, 3]
+    table = pa.Table.from_batches(parts)
+    assert table["page_id"].to_pylist() == list(range(n))
+    assert [len(cards) for cards in table["cards"].to_pylist()] == [4] * (n - 1) + [0]
+
+
 def test_page_counts_and_blocking(spark):
     rows = [(1, '<ul data-pages="3"></ul>'),
             (2, '<ul class="paging"><li class="paging_last"><a href="/oglasi-prodaja/x/y/18/">»</a></li></ul>'),
