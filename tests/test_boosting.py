@@ -81,16 +81,16 @@ def test_rounds_over_many_tasks_are_short(spark, monkeypatch):
     assert took[1] - took[0] < 8 * 3  # a level that waits for a barrier takes a second, so a round took seven
 
 
-def test_sums_of_one_node():
-    """Made-up bins: only the rows of the wanted node enter its tables."""
+def test_sums_of_a_level():
+    """Made-up bins: the tables of both children of a split against plain counts."""
     rng = np.random.default_rng(1)
     bins, rest = rng.integers(0, 9, (3, 500)).astype(np.uint8), rng.normal(size=500)
     rows = boosting.TrainingRows(bins, rest, np.zeros(500, bool), 0)
     nodes = np.array([1, -1, -1]), np.array([4, 0, 0]), np.array([1, 0, 0])
-    squares, tables = np.split(rows.sums(1, np.arange(3), nodes, np.array([2]), 9, 1.0, 42), [2])
-    above = bins[1] > 4
-    want = [[np.bincount(b[above], weights, 9) for b in bins] for weights in (rest[above], np.ones(above.sum()))]
-    assert np.allclose(tables.reshape(2, 3, 9), want) and np.allclose(squares, [(rest ** 2).sum(), 0])
+    squares, tables = np.split(rows.sums(1, np.arange(3), nodes, 1, 9, 1.0, 42), [2])
+    sides = bins[1] <= 4, bins[1] > 4
+    want = [[[np.bincount(b[side], weights[side], 9) for b in bins] for side in sides] for weights in (rest, np.ones(500))]
+    assert np.allclose(tables.reshape(2, 2, 3, 9), want) and np.allclose(squares, [(rest ** 2).sum(), 0])
 
 
 def test_early_stop_over_many_tasks(spark, monkeypatch):
