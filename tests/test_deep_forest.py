@@ -1,10 +1,11 @@
-"""Deep forests: one tree against plain searches, large nodes split over the cluster."""
+"""Deep forests: one tree against plain searches, large nodes split over the cluster, saving."""
 
 import numpy as np
 import pytest
 from pyspark.ml.feature import VectorAssembler
 
-from estatelens.ml import deep_forest
+from estatelens.ml import deep_forest, evaluation
+from estatelens.ml.boosting import BoostedTreesModel
 
 
 def _data(spark, n, seed=5):
@@ -47,3 +48,12 @@ def test_forest_learns_whether_or_not_a_task_holds_all_rows(spark, monkeypatch,
     assert 1 - ((model.predict_array(x) - y) ** 2).mean() / y.var() > 0.95
     again = deep_forest.fit_deep_forest(df.repartition(5), 12, 13, rows_per_task=most)
     assert np.allclose(model.predict_array(x), again.predict_array(x))
+
+
+def test_a_saved_forest_gives_the_same_values(spark, tmp_path):
+    df, x, _ = _data(spark, 200)
+    model = evaluation.fit_family("forest", {"n_trees": 60, "max_depth": 15}, df, 4)
+    assert isinstance(model, BoostedTreesModel)
+    model.save(str(tmp_path / "forest"))
+    saved = BoostedTreesModel.load(str(tmp_path / "forest"))
+    assert len(saved.trees) == 60 and np.array_equal(saved.predict_array(x), model.predict_array(x))
