@@ -2,6 +2,7 @@
 
 import itertools
 import os
+import threading
 
 import numpy as np
 import pytest
@@ -193,6 +194,35 @@ def test_model_selection(spark):
     ev.release(frames)
 
 
+def test_fits_on_few_rows_run_side_by_side(spark, monkeypatch):
+    root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    frames = ev.fold_frames(mlq.model_rows_of(spark, root, "models"), "models", 2)
+    fit, together = ev.fit_family, threading.Barrier(4)
+
+    def fit_with_others(*args):
+        together.wait(60)  # breaks unless all four fits are under way
+        return fit(*args)
+
+    monkeypatch.setattr(ev, "fit_family", fit_with_others)
+    grid = [{"alpha": 1.0}, {"alpha": 1e9}]
+    table, best = ev.score_grid(spark, frames, "models", "ridge", grid)
+    ev.release(frames)
+    scores = [r["mean_cv_r2"] for r in table.orderBy("combo").collect()]
+    assert len(scores) == 2 and best == grid[scores.index(max(scores))]
+
+
+def test_fits_on_many_rows_run_one_after_another(spark):
+    running, most = [], []
+
+    def call():
+        running.append(1)
+        most.append(len(running))
+        running.pop()
+
+    ev.side_by_side(spark, [call] * 20, ev.ROWS_AT_ONCE)
+    assert most == [1] * 20
+
+
 def test_saved_forest_is_reused_until_the_rows_change(spark, tmp_path):
     source = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
     first = vj.train_or_reuse_model(spark, source).first()
