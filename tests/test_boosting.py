@@ -93,6 +93,32 @@ def test_sums_of_a_level():
     assert np.allclose(tables.reshape(2, 2, 3, 9), want) and np.allclose(squares, [(rest ** 2).sum(), 0])
 
 
+def test_one_child_of_each_split_is_added_up():
+    """Made-up bins: a tree grown from half of the nodes' sums is the one grown from all of them."""
+    rng = np.random.default_rng(2)
+    bins, asked = rng.integers(0, 9, (3, 2000)).astype(np.uint8), []
+    rows = boosting.TrainingRows(bins, np.sin(bins[0]) + bins[1] * (bins[2] > 4) + rng.normal(size=2000), np.zeros(2000, bool), 0)
+    features, edges = np.arange(3), [np.arange(8.0)] * 3
+
+    def tables(nodes, first, counted=None):
+        return rows.sums(1, features, nodes, first, 9, 1.0, 42, counted)[2:].reshape(2, -1, 3, 9)
+
+    def few(nodes, first, counted):
+        asked.append((len(nodes[0]) - first, len(counted)))
+        return tables(nodes, first, counted)
+
+    root = tables((np.array([-1]), np.array([0]), np.array([0])), 0)
+    grown = boosting.grow_tree(root, few, features, edges, BoostingParams(max_depth=4, **ALL))
+    whole = boosting.grow_tree(root, lambda nodes, first, counted: tables(nodes, first)[:, counted - first], features, edges,
+                               BoostingParams(max_depth=4, **ALL))
+    assert asked == [(2 * n, n) for _, n in asked] and len(asked) == 3
+    at = grown.predict(bins.T)
+    assert np.allclose(at, whole.predict(bins.T))
+    for value in np.unique(at):  # every leaf predicts from its own rows
+        rest = rows.rest[at == value]
+        assert value == pytest.approx(boosting.shrink(rest.sum(), 0.1) / (len(rest) + 1.0))
+
+
 def test_early_stop_over_many_tasks(spark, monkeypatch):
     df, _, _ = _data(spark, 300)
     held = evaluation.add_validation_slice(df.withColumn("seq", df["a"] * 1000 + df["b"]))
