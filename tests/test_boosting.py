@@ -109,6 +109,7 @@ def test_one_child_of_each_split_is_added_up():
 
     root = tables((np.array([-1]), np.array([0]), np.array([0])), 0)
     grown = boosting.grow_tree(root, few, features, edges, BoostingParams(max_depth=4, **ALL))
+    rows.drawn = None
     whole = boosting.grow_tree(root, lambda nodes, first, counted: tables(nodes, first)[:, counted - first], features, edges,
                                BoostingParams(max_depth=4, **ALL))
     assert asked == [(2 * n, n) for _, n in asked] and len(asked) == 3
