@@ -7,6 +7,7 @@ repeated append can never store a run twice.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,11 +20,16 @@ def append_listings(rows: DataFrame, master_path: str) -> bool:
     nothing and leaves the master as it is; the result says whether anything
     was written.
     """
-    if rows.isEmpty():
-        return False
-    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("run_id").parquet(master_path))
-    return True
+    # Kept until they are written, so looking for a first row does not compute them twice.
+    rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        if rows.isEmpty():
+            return False
+        (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("run_id").parquet(master_path))
+        return True
+    finally:
+        rows.unpersist()
 
 
 def read_master_run(spark: SparkSession, master_path: str, run_id: str) -> DataFrame:

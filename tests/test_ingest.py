@@ -92,3 +92,17 @@ def test_stream_takes_only_a_missing_master_for_an_empty_one(spark, tmp_path):
     (tmp_path / "master" / "run_id=r2" / "part-0.parquet").write_bytes(b"not a table")
     with pytest.raises(Exception):
         stored_urls(spark, f"{tmp_path}/master").collect()
+
+
+def test_appended_rows_are_computed_once(spark, tmp_path):
+    computed = spark.sparkContext.accumulator(0)
+
+    def seen(batches):
+        for batch in batches:
+            computed.add(batch.num_rows)
+            yield batch
+
+    rows = spark.range(50).selectExpr("id as seq", "'r1' as run_id").coalesce(1).mapInArrow(seen, "seq long, run_id string")
+    single = rows.groupBy("seq", "run_id").count().filter("count = 1").drop("count")
+    assert append_listings(single, f"{tmp_path}/master") and computed.value == 50
+    assert spark.read.parquet(f"{tmp_path}/master").count() == 50
